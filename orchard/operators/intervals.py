@@ -73,7 +73,13 @@ def merge_intervals(
     s = s.join(summary, [*keys, "_bucket"])
     prev = F.coalesce(F.col("_prev_end"), F.col("_prev_bucket_end"))
     s = s.withColumn("_break", F.when(prev.isNull() | (prev != F.col(begin)), 1).otherwise(0))
-    running = in_bucket.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    # Exact repeats tie in (begin, end); only the first of them can continue a
+    # run, so the copy without a break is ordered first.
+    running = (
+        Window.partitionBy(*keys, "_bucket")
+        .orderBy(begin, "_end", "_break")
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    )
     s = s.withColumn("_run", F.col("_offset") + F.sum("_break").over(running))
     return s.groupBy(*keys, "_run").agg(
         F.min(begin).alias(begin),
