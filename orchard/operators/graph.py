@@ -2,20 +2,38 @@
 
 A graph is a vertex table (``node_id`` plus attributes) and an edge table
 (``src``, ``dst`` plus attributes).  Iterative measures run one join-and-
-aggregate plan per round from the driver and checkpoint each round's vertex
-state to the session's reliable checkpoint folder, so plans stay small and a
-lost executor only recomputes one round.
+aggregate plan per round from the driver.  Each round's vertex state is
+materialised by a single job that also observes the round's convergence
+statistic; every few rounds it is checkpointed to the session's reliable
+checkpoint folder, so plans stay small and a lost executor recomputes at most
+those few rounds.
 """
 
 from __future__ import annotations
 
 from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from orchard.session import checkpoint_dir
 
 
+def _materialize(df: DataFrame, round_no: int, every: int, **stats: Column):
+    """Run one job that stores ``df`` and returns it with the observed ``stats``.
+
+    Rounds divisible by ``every`` are checkpointed reliably; the others are
+    persisted (and recomputed from the last checkpoint if blocks are lost).
+    """
+    obs = Observation()
+    watched = df.observe(obs, *[c.alias(n) for n, c in stats.items()])
+    if round_no % every == 0:
+        stored = watched.checkpoint(eager=True)
+    else:
+        stored = watched.persist(StorageLevel.MEMORY_AND_DISK)
+        stored.count()
+    return stored, obs.get
+
+
 def endpoints(edges: DataFrame, src: str = "src", dst: str = "dst", out: str = "node_id") -> DataFrame:
     """Distinct ids that occur as an edge source or destination."""
     return edges.select(F.col(src).alias(out)).union(edges.select(F.col(dst).alias(out))).distinct()
@@ -88,7 +106,8 @@ def degree_table(vertices: DataFrame, arcs: DataFrame, id_col: str = "node_id",
     )
 
 
-def longest_path_depth(vertices: DataFrame, arcs: DataFrame, max_iter: int = 200, id_col: str = "node_id") -> DataFrame:
+def longest_path_depth(vertices: DataFrame, arcs: DataFrame, max_iter: int = 200, id_col: str = "node_id",
+                       checkpoint_every: int = 1) -> DataFrame:
     """``(id, depth)``: arcs on the longest directed path ending at each vertex.
 
     Depths start at 0 and grow by message passing: each round only vertices
@@ -98,12 +117,13 @@ def longest_path_depth(vertices: DataFrame, arcs: DataFrame, max_iter: int = 200
     cycle), ``RuntimeError`` is raised.
     """
     checkpoint_dir(vertices.sparkSession)
-    edges = arcs.select("src", "dst").distinct().persist(StorageLevel.MEMORY_AND_DISK)
+    edges = arcs.select("src", "dst").distinct().repartition("src").persist(StorageLevel.MEMORY_AND_DISK)
     state = vertices.select(
         F.col(id_col).alias("id"), F.lit(0).alias("depth"), F.lit(True).alias("active")
     ).checkpoint()
+    previous = None
     try:
-        for _ in range(max_iter):
+        for round_no in range(1, max_iter + 1):
             senders = state.where("active").select(F.col("id").alias("src"), "depth")
             msgs = edges.join(senders, "src").groupBy(F.col("dst").alias("id")).agg(
                 F.max(F.col("depth") + 1).alias("msg")
@@ -112,9 +132,12 @@ def longest_path_depth(vertices: DataFrame, arcs: DataFrame, max_iter: int = 200
                 "id",
                 F.greatest(F.col("depth"), F.coalesce(F.col("msg"), F.col("depth"))).alias("depth"),
                 F.coalesce(F.col("msg") > F.col("depth"), F.lit(False)).alias("active"),
-            ).checkpoint()
-            state = nxt
-            if state.where("active").isEmpty():
+            )
+            nxt, stats = _materialize(nxt, round_no, checkpoint_every, changed=F.count_if(F.col("active")))
+            if previous is not None:
+                previous.unpersist()
+            previous = state = nxt
+            if not stats["changed"]:
                 return state.select(F.col("id").alias(id_col), F.col("depth").cast("int"))
         raise RuntimeError(f"depths still change after {max_iter} rounds; the graph has a cycle")
     finally:
@@ -127,6 +150,7 @@ def pagerank(
     reset: float = 0.15,
     max_iter: int = 200,
     vertex: str = "vertex",
+    checkpoint_every: int = 1,
 ) -> DataFrame:
     """``(vertex, rank)``: PageRank iterated until no rank moves more than ``tol``.
 
@@ -137,28 +161,33 @@ def pagerank(
     spark = edges.sparkSession
     checkpoint_dir(spark)
     outdeg = edges.groupBy("src").agg(F.count(F.lit(1)).alias("_out"))
+    # Static per-round input: partitioned by source once, so rounds shuffle only ranks.
     weighted = (
         edges.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("_n"))
         .join(outdeg, "src")
         .select("src", "dst", (F.col("_n") / F.col("_out")).alias("_w"))
+        .repartition("src")
         .persist(StorageLevel.MEMORY_AND_DISK)
     )
     ranks = endpoints(edges, out="id").select("id", F.lit(1.0).alias("rank")).checkpoint()
+    previous = None
     try:
-        for _ in range(max_iter):
+        for round_no in range(1, max_iter + 1):
             contrib = (
                 weighted.join(ranks.select(F.col("id").alias("src"), "rank"), "src")
                 .groupBy(F.col("dst").alias("id"))
                 .agg(F.sum(F.col("rank") * F.col("_w")).alias("_in"))
             )
+            new_rank = F.lit(reset) + F.lit(1.0 - reset) * F.coalesce(F.col("_in"), F.lit(0.0))
             nxt = ranks.join(contrib, "id", "left").select(
-                "id",
-                (F.lit(reset) + F.lit(1.0 - reset) * F.coalesce(F.col("_in"), F.lit(0.0))).alias("rank"),
-                F.col("rank").alias("_old"),
-            ).checkpoint()
-            moved = nxt.agg(F.max(F.abs(F.col("rank") - F.col("_old")))).first()[0]
+                "id", new_rank.alias("rank"), F.abs(new_rank - F.col("rank")).alias("_moved")
+            )
+            nxt, stats = _materialize(nxt, round_no, checkpoint_every, moved=F.max("_moved"))
+            if previous is not None:
+                previous.unpersist()
+            previous = nxt
             ranks = nxt.select("id", "rank")
-            if moved is None or moved <= tol:
+            if stats["moved"] is None or stats["moved"] <= tol:
                 break
         else:
             raise RuntimeError(f"PageRank did not reach tolerance {tol} in {max_iter} rounds")
