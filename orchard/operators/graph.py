@@ -2,7 +2,7 @@
 
 A graph is a vertex table (``node_id`` plus attributes) and an edge table
 (``src``, ``dst`` plus attributes).  Iterative measures run one join-and-
-aggregate plan per round from the driver.  Each round's vertex state is
+aggregate plan per round from the Spark driver.  Each round's vertex state is
 materialised by a single job that also observes the round's convergence
 statistic; every few rounds it is checkpointed to the session's reliable
 checkpoint folder, so plans stay small and a lost executor recomputes at most

@@ -270,3 +270,12 @@ def test_pagerank_within_tolerance_of_exact(spark, sf001):
     exact *= len(ids) / exact.sum()
     assert set(ranks) == set(ids)
     assert all(abs(ranks[v] - exact[pos[v]]) <= 0.05 * exact[pos[v]] for v in ids)
+
+
+def test_language_classifier_is_accurate(spark, sf001):
+    from orchard.plans import corpus
+
+    confusion = corpus.documents_language_classifier(spark, sf001).collect()
+    n = sum(r["n"] for r in confusion)
+    right = sum(r["n"] for r in confusion if r["lang"] == r["predicted"])
+    assert n > 0 and right / n >= 0.95
