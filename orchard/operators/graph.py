@@ -3,35 +3,34 @@
 A graph is a vertex table (``node_id`` plus attributes) and an edge table
 (``src``, ``dst`` plus attributes).  Iterative measures run one join-and-
 aggregate plan per round from the Spark driver.  Each round's vertex state is
-materialised by a single job that also observes the round's convergence
-statistic; every few rounds it is checkpointed to the session's reliable
-checkpoint folder, so plans stay small and a lost executor recomputes at most
-those few rounds.
+checkpointed to the session's reliable checkpoint folder (or, when asked,
+only every few rounds), so plans stay small and a lost executor recomputes at
+most those rounds; the convergence statistic is a small aggregation over the
+stored state.
 """
 
 from __future__ import annotations
 
 from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orchard.session import checkpoint_dir
 
 
 def _materialize(df: DataFrame, round_no: int, every: int, **stats: Column):
-    """Run one job that stores ``df`` and returns it with the observed ``stats``.
+    """Store ``df`` for the next round and return it with the round's ``stats``.
 
-    Rounds divisible by ``every`` are checkpointed reliably; the others are
+    Rounds divisible by ``every`` are checkpointed reliably, the others
     persisted (and recomputed from the last checkpoint if blocks are lost).
+    The statistics are one small aggregation over the stored rows.
     """
-    obs = Observation()
-    watched = df.observe(obs, *[c.alias(n) for n, c in stats.items()])
     if round_no % every == 0:
-        stored = watched.checkpoint(eager=True)
+        stored = df.checkpoint(eager=True)
     else:
-        stored = watched.persist(StorageLevel.MEMORY_AND_DISK)
-        stored.count()
-    return stored, obs.get
+        stored = df.persist(StorageLevel.MEMORY_AND_DISK)
+    values = stored.agg(*[c.alias(n) for n, c in stats.items()]).first()
+    return stored, values.asDict()
 
 
 def endpoints(edges: DataFrame, src: str = "src", dst: str = "dst", out: str = "node_id") -> DataFrame:
