@@ -50,10 +50,14 @@ def decoded_mail(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest_mail(mail, mail_label_index(spark, data_dir))
 
 
-def mail_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Decode and label every mail, write ``LABEL:TEXT`` lines per folder, return the rows."""
+def mail_ingest(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Decode and label every mail, write ``LABEL:TEXT`` lines per folder, return the rows.
+
+    Writing to the same ``out`` again replaces each folder's files, so a rerun
+    after a stop leaves every folder written once.
+    """
     rows = decoded_mail(spark, data_dir).checkpoint()
-    path = write_labeled_text(rows, work_dir(spark, "mail-corpus"))
+    path = write_labeled_text(rows, out or work_dir(spark, "mail-corpus"))
     log.info("labelled corpus written to %s", path)
     return rows
 

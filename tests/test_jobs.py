@@ -279,3 +279,14 @@ def test_language_classifier_is_accurate(spark, sf001):
     n = sum(r["n"] for r in confusion)
     right = sum(r["n"] for r in confusion if r["lang"] == r["predicted"])
     assert n > 0 and right / n >= 0.95
+
+
+def test_mail_ingest_rerun_writes_each_folder_once(spark, sf001, tmp_path):
+    out = str(tmp_path / "corpus")
+    first = mail.mail_ingest(spark, sf001, out).count()
+    mail.mail_ingest(spark, sf001, out).count()
+    back = spark.read.text(out)
+    assert back.count() == first
+    assert set(back.columns) == {"value", "folder"}
+    labelled = back.where(~F.col("value").startswith(":")).count()
+    assert labelled == mail.decoded_mail(spark, sf001).where("label IS NOT NULL").count()
