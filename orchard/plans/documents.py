@@ -12,7 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orchard.functions.text import whitespace_tokens
+from pyspark.ml import PipelineModel
+
 from orchard.operators.clustering import (
+    assign_documents,
     assigned_distances,
     centre_table,
     cluster_agreement,
@@ -102,6 +105,8 @@ def kmeans_documents(spark: SparkSession, data_dir: str, k: int = 10, width: int
     """Hashed TF-IDF of documents clustered by k-means: cluster and squared distance per document."""
     docs = documents(spark, data_dir).persist()
     model = tfidf_kmeans_pipeline("tokens", width, k, seed).fit(docs)
+    model_path = work_dir(spark, "kmeans-model")
+    model.write().overwrite().save(model_path)
     scored = model.transform(docs)
     centres = centre_table(model)
     centres_path = work_dir(spark, "kmeans-centres")
@@ -111,5 +116,9 @@ def kmeans_documents(spark: SparkSession, data_dir: str, k: int = 10, width: int
     log.info("k-means total cost %s over %s documents", cost["cost"], cost["n"])
     agreement = cluster_agreement(assigned.withColumn("class", F.substring("name", 1, 1)), "class")
     log.info("class agreement: %s", agreement.orderBy(F.col("label").asc_nulls_last()).collect())
+    # New documents go through the saved featuriser and model; the corpus itself must map alike.
+    again = assign_documents(PipelineModel.load(model_path), docs, "name")
+    moved = again.join(assigned.select("name", F.col("cluster").alias("_c")), "name").where("cluster <> _c").count()
+    log.info("documents assigned differently by the saved model: %s", moved)
     docs.unpersist()
     return assigned
