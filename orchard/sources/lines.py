@@ -171,3 +171,11 @@ def format_libsvm(df: DataFrame, label: str, features: list[str]) -> DataFrame:
 def read_libsvm(spark: SparkSession, path: str, num_features: int) -> DataFrame:
     """LIBSVM files as ``(label, features vector)`` with a fixed feature count."""
     return spark.read.format("libsvm").option("numFeatures", num_features).load(path)
+
+
+def read_delimited(spark: SparkSession, path: str, schema: str, sep: str = ",", header: bool = False) -> DataFrame:
+    """Comma-, tab- or pipe-separated records with an explicit schema; quotes are removed.
+
+    Malformed records become NULL fields rather than failing the job.
+    """
+    return spark.read.csv(path, schema=schema, sep=sep, header=header, quote='"', mode="PERMISSIVE")

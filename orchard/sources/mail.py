@@ -38,6 +38,31 @@ def flatten_lines(text: Column) -> Column:
     return F.regexp_replace(F.regexp_replace(text, FINAL_LINE_END, ""), LINE_END, " ")
 
 
+def _bare_path(path: Column) -> Column:
+    """A file URI without its scheme, so listings and file rows compare equal."""
+    return F.regexp_replace(path, "^[a-z]+:/+", "/")
+
+
+def read_file_corpus(spark, root: str) -> DataFrame:
+    """Raw files of a two-level folder tree as ``(folder, file, content)``.
+
+    Files are read as undecoded bytes; ``folder`` and ``file`` are the last
+    two parts of each path.  The binary file source skips empty files, so
+    those are taken from the file listing Spark already holds and given empty
+    content.
+    """
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(root)
+    read = files.select(_bare_path(F.col("path")).alias("path"), "content")
+    listing = spark.createDataFrame([(p,) for p in files.inputFiles()], "path string")
+    listed = listing.select(_bare_path(F.col("path")).alias("path"))
+    empty = listed.join(read.select("path"), "path", "left_anti").select("path", F.lit(b"").alias("content"))
+    everything = read.unionByName(empty)
+    parts = F.split(F.col("path"), "/")
+    return everything.select(
+        F.element_at(parts, -2).alias("folder"), F.element_at(parts, -1).alias("file"), F.col("content")
+    )
+
+
 def attach_labels(mail: DataFrame, index: DataFrame) -> DataFrame:
     """Left-join each mail file to its index label; unindexed files keep a NULL label."""
     return mail.join(index.select("folder", "file", "label"), ["folder", "file"], "left")

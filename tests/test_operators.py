@@ -339,3 +339,34 @@ def test_naive_bayes_scores_match_spark_ml(spark):
     for r in model.transform(feats).collect():
         assert ours[r["key"]][0] == int(r["prediction"])
         assert math.isclose(ours[r["key"]][1], max(r["rawPrediction"]), rel_tol=1e-9)
+
+
+def test_delimited_and_file_corpus_round_trips(spark, tmp_path):
+    from orchard.sources.lines import read_delimited
+    from orchard.sources.mail import read_file_corpus
+
+    rows = [("0000001", "L1", "2018-01-01 08:00:00", 60), ("0000002", 'L"2', "2018-01-01 09:00:00", None)]
+    df = spark.createDataFrame(rows, "u string, loc string, t string, m int")
+    for sep in [",", "\t", "|"]:
+        path = str(tmp_path / f"csv{ord(sep)}")
+        df.write.option("sep", sep).option("header", True).csv(path)
+        back = read_delimited(spark, path, "u string, loc string, t string, m int", sep=sep, header=True)
+        assert sorted(back.collect(), key=str) == sorted(df.collect(), key=str)
+    # Made-up mail files in a two-level tree.
+    for folder, name, body in [("000", "001", "你好".encode("gbk")), ("000", "002", b""), ("001", "000", b"ab\r\n")]:
+        (tmp_path / "mail" / folder).mkdir(parents=True, exist_ok=True)
+        (tmp_path / "mail" / folder / name).write_bytes(body)
+    got = sorted((r["folder"], r["file"], bytes(r["content"])) for r in read_file_corpus(spark, str(tmp_path / "mail")).collect())
+    assert got == [("000", "001", "你好".encode("gbk")), ("000", "002", b""), ("001", "000", b"ab\r\n")]
+
+
+def test_recommend_for_users_matches_all_users(spark):
+    from orchard.operators.recommend import fit_als, recommend_for_users, recommend_items
+
+    rows = [(u, i, float((u * 7 + i * 3) % 5 + 1)) for u in range(1, 21) for i in range(1, 16) if (u + i) % 3]
+    pairs = spark.createDataFrame(rows, "user_id bigint, item_id bigint, rating double")
+    model = fit_als(pairs, rank=4, max_iter=5, reg=0.1)
+    some = spark.createDataFrame([(3,), (7,)], "user_id bigint")
+    chosen = sorted((r[0], r[1], r[2]) for r in recommend_for_users(model, some, 5).collect())
+    full = sorted((r[0], r[1], r[2]) for r in recommend_items(model, 5).where("user_id IN (3, 7)").collect())
+    assert chosen == full
