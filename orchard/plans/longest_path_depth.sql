@@ -6,5 +6,6 @@ e AS (SELECT DISTINCT src, dst FROM arcs),
 d(node_id, depth) AS (
   SELECT node_id, 0 FROM v
   UNION
-  SELECT e.dst, d.depth + 1 FROM d JOIN e ON e.src = d.node_id)
+  SELECT e.dst, d.depth + 1 FROM d JOIN e ON e.src = d.node_id
+  WHERE d.depth < (SELECT count(*) FROM v))
 SELECT node_id, max(depth)::INTEGER AS depth FROM d GROUP BY node_id
