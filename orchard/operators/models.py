@@ -8,6 +8,7 @@ from pyspark.ml import Model, PipelineModel
 from pyspark.ml.classification import DecisionTreeClassifier, LinearSVC, LogisticRegression, NaiveBayes
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import DecisionTreeRegressor, LinearRegression
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -102,3 +103,29 @@ def save_and_load(model: PipelineModel, path: str, spark: SparkSession | None =
     if spark is not None:
         return PipelineModel.read().session(spark).load(path)
     return PipelineModel.load(path)
+
+
+def fit_persisted(pipeline, df: DataFrame) -> PipelineModel:
+    """Fit a pipeline, persisting the input of each estimator so earlier stages run once.
+
+    ``Pipeline.fit`` recomputes every upstream transformer for each estimator
+    it fits; on long texts tokenising dominates, so each estimator's input is
+    stored (memory, then disk) for the duration of the fit.
+    """
+    from pyspark.ml import Estimator
+
+    fitted, current, held = [], df, []
+    stages = pipeline.getStages()
+    try:
+        for i, stage in enumerate(stages):
+            if isinstance(stage, Estimator):
+                current = current.persist(StorageLevel.MEMORY_AND_DISK)
+                held.append(current)
+                stage = stage.fit(current)
+            fitted.append(stage)
+            if i < len(stages) - 1:
+                current = stage.transform(current)
+    finally:
+        for h in held:
+            h.unpersist()
+    return PipelineModel(stages=fitted)

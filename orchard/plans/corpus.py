@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orchard.operators.ids import train_test_split
-from orchard.operators.models import save_and_load
+from orchard.operators.models import fit_persisted, save_and_load
 from orchard.session import work_dir
 from orchard.sources.tables import read_table
 
@@ -39,7 +39,7 @@ def language_predictions(spark: SparkSession, data_dir: str, seed: int = 42) ->
     docs = docs.select("doc_id", "lang", "text")
     train, test = train_test_split(docs, ["doc_id"], (0.7, 0.3), seed)
     labels = [r[0] for r in train.select("lang").distinct().orderBy("lang").collect()]
-    model = language_pipeline(labels).fit(train)
+    model = fit_persisted(language_pipeline(labels), train)
     loaded = save_and_load(model, work_dir(spark, "language-classifier"), spark.newSession())
     known = test.where(F.col("lang").isin(labels))
     return loaded.transform(known).select("doc_id", "lang", "predicted")
