@@ -370,3 +370,22 @@ def test_recommend_for_users_matches_all_users(spark):
     chosen = sorted((r[0], r[1], r[2]) for r in recommend_for_users(model, some, 5).collect())
     full = sorted((r[0], r[1], r[2]) for r in recommend_items(model, 5).where("user_id IN (3, 7)").collect())
     assert chosen == full
+
+
+def test_point_formats_round_trip_exactly(spark, tmp_path):
+    from orchard.operators.features import as_array
+    from orchard.sources.lines import format_labeled_points, format_libsvm, parse_labeled_points, read_libsvm
+
+    values = [0.1, 1e-7, 123456789.123, -0.0, 5e300, 2.0 / 3.0, 0.0, -12.5]
+    rows = [(float(i), values[i % 8], values[(i + 3) % 8], values[(i + 5) % 8]) for i in range(16)]
+    df = spark.createDataFrame(rows, "y double, a double, b double, c double")
+    lp = str(tmp_path / "points")
+    format_labeled_points(df, "y", ["a", "b", "c"]).write.text(lp)
+    back = parse_labeled_points(spark.read.schema("value string").text(lp)).collect()
+    assert sorted((r["label"], tuple(r["features"])) for r in back) == sorted((r[0], tuple(r[1:])) for r in rows)
+    sv = str(tmp_path / "libsvm")
+    format_libsvm(df, "y", ["a", "b", "c"]).write.text(sv)
+    dense = read_libsvm(spark, sv, 3).select("label", as_array("features").alias("f")).collect()
+    # Zero entries are left out of the file, so -0.0 reads back as 0.0.
+    want = sorted((r[0], tuple(0.0 if v == 0 else v for v in r[1:])) for r in rows)
+    assert sorted((r["label"], tuple(r["f"])) for r in dense) == want
