@@ -105,42 +105,65 @@ def degree_table(vertices: DataFrame, arcs: DataFrame, id_col: str = "node_id",
     )
 
 
-def longest_path_depth(vertices: DataFrame, arcs: DataFrame, max_iter: int = 200, id_col: str = "node_id",
-                       checkpoint_every: int = 1) -> DataFrame:
-    """``(id, depth)``: arcs on the longest directed path ending at each vertex.
-
-    Depths start at 0 and grow by message passing: each round only vertices
-    whose depth changed in the previous round send ``depth + 1`` along their
-    out-arcs, and a vertex keeps the largest value it has seen.  Parallel arcs
-    are merged first.  If depths still change after ``max_iter`` rounds (a
-    cycle), ``RuntimeError`` is raised.
+def propagate(
+    state: DataFrame,
+    edges: DataFrame,
+    send,
+    keep: str = "max",
+    max_iter: int = 200,
+    checkpoint_every: int = 1,
+) -> DataFrame:
+    """Push vertex values along edges until none changes; returns ``(id, value)``.
+
+    ``state`` holds ``(id, value)``.  Each round, every vertex whose value
+    changed in the previous round (all vertices in the first) sends
+    ``send(value)`` along its out-edges; a vertex keeps the largest (``keep``
+    = "max") or smallest ("min") of its value and the messages it receives.
+    Values only move one way, so the loop reaches a fixpoint unless a cycle
+    keeps improving them; after ``max_iter`` rounds with changes
+    ``RuntimeError`` is raised.  Parallel edges are merged first.
     """
-    checkpoint_dir(vertices.sparkSession)
-    edges = arcs.select("src", "dst").distinct().repartition("src").persist(StorageLevel.MEMORY_AND_DISK)
-    state = vertices.select(
-        F.col(id_col).alias("id"), F.lit(0).alias("depth"), F.lit(True).alias("active")
-    ).checkpoint()
+    if keep not in ("max", "min"):
+        raise ValueError("keep is 'max' or 'min'")
+    reduce, better = (F.max, F.greatest) if keep == "max" else (F.min, F.least)
+    improves = (lambda new, old: new > old) if keep == "max" else (lambda new, old: new < old)
+    checkpoint_dir(state.sparkSession)
+    links = edges.select("src", "dst").distinct().repartition("src").persist(StorageLevel.MEMORY_AND_DISK)
+    current = state.select("id", "value", F.lit(True).alias("active")).checkpoint()
     previous = None
     try:
         for round_no in range(1, max_iter + 1):
-            senders = state.where("active").select(F.col("id").alias("src"), "depth")
-            msgs = edges.join(senders, "src").groupBy(F.col("dst").alias("id")).agg(
-                F.max(F.col("depth") + 1).alias("msg")
+            senders = current.where("active").select(F.col("id").alias("src"), "value")
+            msgs = links.join(senders, "src").groupBy(F.col("dst").alias("id")).agg(
+                reduce(send(F.col("value"))).alias("msg")
             )
-            nxt = state.join(msgs, "id", "left").select(
+            nxt = current.join(msgs, "id", "left").select(
                 "id",
-                F.greatest(F.col("depth"), F.coalesce(F.col("msg"), F.col("depth"))).alias("depth"),
-                F.coalesce(F.col("msg") > F.col("depth"), F.lit(False)).alias("active"),
+                better(F.col("value"), F.coalesce(F.col("msg"), F.col("value"))).alias("value"),
+                F.coalesce(improves(F.col("msg"), F.col("value")), F.lit(False)).alias("active"),
             )
             nxt, stats = _materialize(nxt, round_no, checkpoint_every, changed=F.count_if(F.col("active")))
             if previous is not None:
                 previous.unpersist()
-            previous = state = nxt
+            previous = current = nxt
             if not stats["changed"]:
-                return state.select(F.col("id").alias(id_col), F.col("depth").cast("int"))
-        raise RuntimeError(f"depths still change after {max_iter} rounds; the graph has a cycle")
+                return current.select("id", "value")
+        raise RuntimeError(f"values still change after {max_iter} rounds; the graph has a cycle")
     finally:
-        edges.unpersist()
+        links.unpersist()
+
+
+def longest_path_depth(vertices: DataFrame, arcs: DataFrame, max_iter: int = 200, id_col: str = "node_id",
+                       checkpoint_every: int = 1) -> DataFrame:
+    """``(id, depth)``: arcs on the longest directed path ending at each vertex.
+
+    Depths start at 0 and grow by propagation: a vertex keeps the largest
+    ``depth + 1`` sent by the sources of its incoming arcs.  On a cycle depths
+    never settle, and ``RuntimeError`` is raised after ``max_iter`` rounds.
+    """
+    state = vertices.select(F.col(id_col).alias("id"), F.lit(0).alias("value"))
+    depths = propagate(state, arcs, lambda d: d + 1, "max", max_iter, checkpoint_every)
+    return depths.select(F.col("id").alias(id_col), F.col("value").cast("int").alias("depth"))
 
 
 def pagerank(

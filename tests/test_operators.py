@@ -389,3 +389,14 @@ def test_point_formats_round_trip_exactly(spark, tmp_path):
     # Zero entries are left out of the file, so -0.0 reads back as 0.0.
     want = sorted((r[0], tuple(0.0 if v == 0 else v for v in r[1:])) for r in rows)
     assert sorted((r["label"], tuple(r["f"])) for r in dense) == want
+
+
+def test_propagate_min_labels_give_connected_components(spark):
+    from orchard.operators.graph import propagate
+
+    edges = [(1, 2), (2, 3), (4, 5), (6, 6)]
+    both = edges + [(d, s) for s, d in edges]
+    df = spark.createDataFrame(both, "src bigint, dst bigint")
+    state = spark.createDataFrame([(i, i) for i in range(1, 8)], "id bigint, value bigint")
+    labels = {r[0]: r[1] for r in propagate(state, df, lambda v: v, "min").collect()}
+    assert labels == {1: 1, 2: 1, 3: 1, 4: 4, 5: 4, 6: 6, 7: 7}
