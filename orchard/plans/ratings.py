@@ -159,3 +159,20 @@ def user_average_precision(spark: SparkSession, data_dir: str, k: int = 10) -> D
 def map_at_10_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean average precision at 10 of the popularity list over users with counted rows."""
     return mean_average_precision(user_average_precision(spark, data_dir, 10))
+
+
+def rating_time_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per month of ``rated_at``: rows, counted ratings, not-rated markers, NULLs, marker share and mean rating."""
+    r = ratings(spark, data_dir)
+    month = F.date_trunc("month", F.col("rated_at")).cast("date").alias("month")
+    per = r.groupBy(month).agg(
+        F.count(F.lit(1)).alias("n_rows"),
+        F.count_if(rated()).alias("n_rated"),
+        F.count_if(F.col("rating") <= 0).alias("n_markers"),
+        F.count_if(F.col("rating").isNull()).alias("n_null"),
+        F.avg(F.when(rated(), F.col("rating"))).alias("mean_rating"),
+    )
+    return per.select(
+        "month", "n_rows", "n_rated", "n_markers", "n_null",
+        (F.col("n_markers") / F.col("n_rows")).alias("marker_share"), "mean_rating",
+    )
