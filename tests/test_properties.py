@@ -51,3 +51,29 @@ def test_merge_matches_brute_force_and_partitioning(spark, rows):
         got = merge_intervals(df.repartition(parts), ["user_code", "location"])
         got = sorted(tuple(r) for r in got.select("user_code", "location", "begin_at", "end_at", "minutes").collect())
         assert got == want
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(st.one_of(st.none(), st.integers(-(2**62), 2**62)), min_size=1, max_size=40), st.integers(1, 6))
+def test_dense_ids_bijection_in_value_order(spark, values, buckets):
+    from orchard.operators.ids import dense_ids
+
+    df = spark.createDataFrame([(v,) for v in values], "u bigint").repartition(3)
+    got = sorted(tuple(r) for r in dense_ids(df, "u", "idx", buckets=buckets).collect())
+    distinct = sorted({v for v in values if v is not None})
+    assert got == [(v, i) for i, v in enumerate(distinct)]
+
+
+@settings(max_examples=8, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(st.integers(0, 10**6), min_size=1, max_size=60), st.integers(0, 1000))
+def test_hash_split_disjoint_complete_deterministic(spark, keys, seed):
+    from pyspark.sql import functions as F
+
+    from orchard.operators.ids import hash_split_side, train_test_split
+
+    df = spark.createDataFrame([(k,) for k in keys], "k bigint")
+    train, test = train_test_split(df, ["k"], (0.7, 0.3), seed)
+    tr, te = [r[0] for r in train.collect()], [r[0] for r in test.collect()]
+    assert sorted(tr + te) == sorted(keys) and not set(tr) & set(te)
+    again = df.repartition(4).select("k", hash_split_side(["k"], (0.7, 0.3), seed).alias("s"))
+    assert {r[0] for r in again.where(F.col("s") == "train").collect()} == set(tr)
