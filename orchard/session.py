@@ -51,3 +51,15 @@ def local_session(app: str = "orchard", cores: str = "*", partitions: int = 8) -
         .config("spark.driver.memory", "8g")
         .getOrCreate()
     )
+
+
+def stored(df, purpose: str):
+    """Write ``df`` as a table under the checkpoint folder and read it back.
+
+    Later reads scan the written files instead of recomputing the plan, and
+    nothing stays cached in the session.
+    """
+    spark = df.sparkSession
+    path = work_dir(spark, purpose)
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
