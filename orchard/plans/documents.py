@@ -33,7 +33,7 @@ from orchard.operators.text import (
     tf_idf,
     top_terms,
 )
-from orchard.session import work_dir
+from orchard.session import stored, work_dir
 from orchard.sources.lines import parse_named_documents
 from orchard.sources.tables import read_table
 
@@ -111,7 +111,7 @@ def kmeans_documents(spark: SparkSession, data_dir: str, k: int = 10, width: int
     centres = centre_table(model)
     centres_path = work_dir(spark, "kmeans-centres")
     centres.write.mode("overwrite").parquet(centres_path)
-    assigned = assigned_distances(scored, spark.read.parquet(centres_path), "name").persist()
+    assigned = stored(assigned_distances(scored, spark.read.parquet(centres_path), "name"), "kmeans-assignments")
     cost = cluster_cost(assigned).first()
     log.info("k-means total cost %s over %s documents", cost["cost"], cost["n"])
     agreement = cluster_agreement(assigned.withColumn("class", F.substring("name", 1, 1)), "class")
