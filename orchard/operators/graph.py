@@ -15,7 +15,7 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orchard.session import checkpoint_dir
+from orchard.session import checkpoint_dir, stored
 
 
 def _materialize(df: DataFrame, round_no: int, every: int, **stats: Column):
@@ -153,6 +153,35 @@ def propagate(
         links.unpersist()
 
 
+def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst", max_iter: int = 100) -> DataFrame:
+    """``(id, component)`` for every endpoint: the smallest id it is linked with, directly or through others.
+
+    Edges count in both directions.  Each round hangs every vertex's larger neighbours on its
+    smallest one, then its smaller neighbours too; the edges become stars around the smallest ids in
+    about log n rounds, whatever the length of the chains.  A hub's edges are reduced
+    before the shuffle and its rows can be split over tasks.  Self-loops give a component
+    of their own; edges with a NULL end are left out.
+    """
+    edges = edges.select(F.col(src).alias("u"), F.col(dst).alias("v")).where("u IS NOT NULL AND v IS NOT NULL")
+    alone = edges.where("u = v").select("u", "v").distinct()
+    stars = stored(edges.where("u <> v").select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v")).distinct(), "components")
+    seen = None
+    for _ in range(max_iter):
+        both = stars.union(stars.select("v", "u"))
+        least = both.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
+        large = both.join(least, "u").where("v > u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
+        lower = large.groupBy("u").agg(F.min("v").alias("m"))
+        small = large.join(lower, "u").where("v <> m").select(F.col("v").alias("u"), F.col("m").alias("v"))
+        stars = stored(small.union(lower.select("u", "m")).distinct(), "components")
+        now = stars.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(20,0)"))).first()
+        if now == seen:
+            roots = stars.select("v", F.col("v").alias("component")).union(alone).distinct()
+            found = stars.select("u", "v").union(roots)
+            return found.groupBy(F.col("u").alias("id")).agg(F.min("v").alias("component"))
+        seen = now
+    raise RuntimeError(f"components still change after {max_iter} rounds")
+
+
 def longest_path_depth(vertices: DataFrame, arcs: DataFrame, max_iter: int = 200, id_col: str = "node_id",
                        checkpoint_every: int = 1) -> DataFrame:
     """``(id, depth)``: arcs on the longest directed path ending at each vertex.
