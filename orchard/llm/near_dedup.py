@@ -4,10 +4,11 @@ A document's set holds its distinct shingles of consecutive words.  Documents
 whose sets overlap by a given Jaccard similarity or more are linked; linked
 documents form groups, and the smallest id of each group stays.
 
-1. One pass over the texts gives each document its set (as 40-bit hashes), its MinHash
-   signature and the signature's bands.
+1. One pass over the texts gives each document its MinHash signature, the signature's bands and a
+   key of its set.
 2. Documents with equal sets are one group from the start; only the smallest id goes on.
-3. Documents that share a band form a bucket.  Each bucket's members are compared with its
+3. Documents that share a band form a bucket.  A second pass over the texts gives the full sets, as 40-bit
+   hashes, of those that share a bucket with others.  Each bucket's members are compared with its
    smallest set, so a bucket of n makes n - 1 pairs, and most groups are complete after that.
 4. A pair's signatures are compared batch by batch.  It is dropped as soon as the
    posterior chance that it is similar enough falls below ``miss``; survivors are confirmed on
@@ -85,7 +86,7 @@ def unpacked(raw: bytes) -> np.ndarray:
 
 
 _SKETCH = pa.schema([("doc_id", pa.int64()), ("n_shingles", pa.int64()), ("set_key", pa.binary()),
-                     ("signature", pa.binary()), ("bands", pa.list_(pa.int64())), ("shingles", pa.binary())])
+                     ("signature", pa.binary()), ("bands", pa.list_(pa.int64()))])
 
 
 def _sketches(size: int):
@@ -95,29 +96,39 @@ def _sketches(size: int):
         for batch in batches:
             ids = batch.column(0)
             for block in blocks(batch.column(1)):
-                counts, keys, signatures, bands, sets = [], [], [], [], []
+                counts, keys, signatures, bands = [], [], [], []
                 for own in shingle_sets(block, size):
                     counts.append(len(own))
                     if not len(own):
-                        keys.append(None), signatures.append(None), bands.append([]), sets.append(None)
+                        keys.append(None), signatures.append(None), bands.append([])
                         continue
                     least = signature(own)
                     folded = mix((least.astype(np.uint64).reshape(BANDS, ROWS) * spread).sum(1))
                     keys.append(np.array([mix(own).sum(), mix(own + _U(1)).sum()], np.uint64).tobytes())
-                    signatures.append(least.tobytes())
+                    signatures.append(least.astype(np.uint8).tobytes())
                     bands.append((folded >> _U(8) | tags).view(np.int64))
-                    sets.append(packed(own))
                 yield pa.record_batch([ids.slice(block.first, block.rows), pa.array(counts, pa.int64()), pa.array(keys, pa.binary()),
-                                       pa.array(signatures, pa.binary()), pa.array(bands, pa.list_(pa.int64())), pa.array(sets, pa.binary())],
+                                       pa.array(signatures, pa.binary()), pa.array(bands, pa.list_(pa.int64()))],
                                       schema=_SKETCH)
 
     return sketch
 
 
+def _sets(size: int):
+    def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for block in blocks(batch.column(1)):
+                sets = [packed(own) for own in shingle_sets(block, size)]
+                yield pa.record_batch([batch.column(0).slice(block.first, block.rows), pa.array(sets, pa.binary())], names=["doc_id", "shingles"])
+
+    return emit
+
+
 def least_matches(similarity: float, miss: float, batch: int, total: int) -> list[int]:
     """For each number of compared hashes (``batch``, 2 ``batch``, ...), the fewest matches a pair may have.
 
     With a uniform prior, the similarity of a pair with m matches in n follows Beta(m + 1, n - m + 1).
+    Signatures keep one byte of each hash, which adds a few matches but takes none away.
     Fewer matches than returned leave a chance below ``miss`` that it is ``similarity`` or more.
     """
     bounds = []
@@ -138,7 +149,7 @@ def _plausible(bounds: list[int], batch: int):
         for rows in batches:
             if not rows.num_rows:
                 continue
-            left, right = (np.frombuffer(b"".join(rows.column(k).to_pylist()), np.uint32).reshape(-1, BANDS * ROWS) for k in (2, 3))
+            left, right = (np.frombuffer(b"".join(rows.column(k).to_pylist()), np.uint8).reshape(-1, BANDS * ROWS) for k in (2, 3))
             alive, same = np.arange(rows.num_rows), np.zeros(rows.num_rows, np.int64)
             for k, least in enumerate(bounds):
                 part = slice(k * batch, (k + 1) * batch)
@@ -166,18 +177,11 @@ def _confirmed(percent: int):
     return keep
 
 
-def _links(pairs: DataFrame, sketches: DataFrame, percent: int, miss: float) -> DataFrame:
-    """Those of ``pairs`` (src < dst or not, each once) that are similar enough."""
-    batch = 2 * ROWS
-
-    def with_both(rows: DataFrame, column: str) -> DataFrame:
-        own = sketches.select(F.col("doc_id").alias("src"), F.col(column).alias("_a"))
-        other = sketches.select(F.col("doc_id").alias("dst"), F.col(column).alias("_b"))
-        return rows.join(other, "dst").join(own, "src").select("src", "dst", "_a", "_b")
-
-    bounds = least_matches(percent / 100, miss, batch, BANDS * ROWS)
-    likely = with_both(pairs, "signature").mapInArrow(_plausible(bounds, batch), "src long, dst long")
-    return with_both(likely, "shingles").mapInArrow(_confirmed(percent), "src long, dst long")
+def _with_both(pairs: DataFrame, rows: DataFrame, column: str) -> DataFrame:
+    """``pairs`` with a column of both documents."""
+    own = rows.select(F.col("doc_id").alias("src"), F.col(column).alias("_a"))
+    other = rows.select(F.col("doc_id").alias("dst"), F.col(column).alias("_b"))
+    return pairs.join(other, "dst").join(own, "src").select("src", "dst", "_a", "_b")
 
 
 def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, miss: float = 1e-6, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -188,20 +192,29 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, miss: fl
     Other columns of ``docs`` are not read.
     """
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text"))
-    sketches = stored(texts.mapInArrow(_sketches(words), "doc_id long, n_shingles long, set_key binary, signature binary, bands array<long>, shingles binary"), "sketches")
-    groups = stored(sketches.where("n_shingles > 0").groupBy("set_key").agg(F.min("doc_id").alias("rep"), F.count("*").alias("copies")), "equal-sets")
-    first = sketches.join(groups.select(F.col("rep").alias("doc_id")), "doc_id", "left_semi")
-    members = stored(first.select("doc_id", "n_shingles", F.explode("bands").alias("bucket")), "buckets")
-
+    sketches = stored(texts.mapInArrow(_sketches(words), "doc_id long, n_shingles long, set_key binary, signature binary, bands array<long>"), "sketches")
+    # Of equal sets, the row with the smallest id stands for all.
+    first = stored(sketches.where("n_shingles > 0").groupBy("set_key").agg(F.min(F.struct("doc_id", "n_shingles", "signature", "bands")).alias("row"))
+                   .select("set_key", "row.*"), "distinct-sets")
+    members = first.select("doc_id", "n_shingles", F.explode("bands").alias("bucket"))
     centres = members.groupBy("bucket").agg(F.min(F.struct("n_shingles", "doc_id")).alias("centre"), F.count("*").alias("n")).where("n > 1")
-    others = members.join(centres.select("bucket", F.col("centre.doc_id").alias("centre")), "bucket").where("doc_id <> centre")
+    others = stored(members.join(centres.select("bucket", F.col("centre.doc_id").alias("centre")), "bucket").where("doc_id <> centre"), "buckets")
     pairs = others.select(F.col("centre").alias("src"), F.col("doc_id").alias("dst")).distinct()
-    links = stored(_links(pairs, first, percent, miss), "links")
-    more = _rest(others, first, connected_components(links), percent)
-    return _decided(sketches, groups, connected_components(links.union(more)))
+    batch = 2 * ROWS
+    bounds = least_matches(percent / 100, miss, batch, BANDS * ROWS)
+    likely = stored(_with_both(pairs, first, "signature").mapInArrow(_plausible(bounds, batch), "src long, dst long"), "likely-pairs")
+    needed = others.select("doc_id").union(likely.select("src")).distinct()
+    sets = stored(texts.mapInArrow(_sets(words), "doc_id long, shingles binary").join(needed, "doc_id", "left_semi"), "sets")
+    links = stored(_with_both(likely, sets, "shingles").mapInArrow(_confirmed(percent), "src long, dst long"), "links")
+    more = stored(_rest(others, sets, connected_components(links), percent), "links")
+    component = connected_components(links.union(more)).withColumnRenamed("id", "doc_id")
+    labels = first.select("set_key", "doc_id").join(component, "doc_id", "left").select("set_key", F.coalesce("component", "doc_id").alias("component_id"))
+    every = sketches.select("doc_id", "n_shingles", "set_key").join(labels, "set_key", "left")
+    group = F.coalesce("component_id", "doc_id")
+    return every.select("doc_id", "n_shingles", group.alias("component_id"), (group == F.col("doc_id")).alias("kept"))
 
 
-def _rest(others: DataFrame, sketches: DataFrame, component: DataFrame, percent: int) -> DataFrame:
+def _rest(others: DataFrame, sets: DataFrame, component: DataFrame, percent: int) -> DataFrame:
     """Links that join groups among bucket members that were compared only with their bucket's centre."""
     labelled = stored(others.select("bucket", "doc_id", "n_shingles").join(component.withColumnRenamed("id", "doc_id"), "doc_id", "left")
                       .withColumn("component", F.coalesce("component", "doc_id")), "labelled")
@@ -216,7 +229,6 @@ def _rest(others: DataFrame, sketches: DataFrame, component: DataFrame, percent:
               .select("bucket", "doc_id", "component", "mine", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("other"))
               .select(F.xxhash64("bucket", F.least("mine", "other"), F.greatest("mine", "other")).alias("block"),
                       "doc_id", "component", (F.col("mine") <= F.col("other")).alias("left"), (F.col("mine") >= F.col("other")).alias("right")))
-    sets = sketches.select("doc_id", "shingles")
     return spread.join(sets, "doc_id").groupBy("block").applyInArrow(_joining(percent), "src long, dst long").distinct()
 
 
@@ -259,11 +271,3 @@ def _joining(percent: int):
         return pa.table({"src": pa.array(src, pa.int64()), "dst": pa.array(dst, pa.int64())})
 
     return join
-
-
-def _decided(sketches: DataFrame, groups: DataFrame, component: DataFrame) -> DataFrame:
-    rep = groups.join(component.select(F.col("id").alias("rep"), "component"), "rep", "left")
-    rep = rep.select("set_key", F.coalesce("component", "rep").alias("component_id"))
-    every = sketches.select("doc_id", "n_shingles", "set_key").join(rep, "set_key", "left")
-    group = F.coalesce("component_id", "doc_id")
-    return every.select("doc_id", "n_shingles", group.alias("component_id"), (group == F.col("doc_id")).alias("kept"))
