@@ -76,8 +76,12 @@ def _labels(nodes, spans: list[list[Span]]) -> np.ndarray:
 
 
 def train(texts: list[str]) -> SkipChain:
+    """Fit the field on the patterns' finds; other mentions of what they found count as found."""
     nodes = graph(texts)
-    return SkipChain.fit(nodes, _labels(nodes, [pattern_spans(t) for t in texts]), 1 + len(KINDS))
+    truth = _labels(nodes, [pattern_spans(t) for t in texts])
+    for a, b in nodes.far:
+        truth[a] = truth[b] = truth[a] or truth[b]
+    return SkipChain.fit(nodes, truth, 1 + len(KINDS))
 
 
 def added_spans(texts: list[str], spans: list[list[Span]], field: SkipChain, least: float = 0.9) -> list[list[Span]]:

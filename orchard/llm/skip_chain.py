@@ -1,7 +1,7 @@
 """A skip-chain conditional random field over the number-like tokens of documents.
 
 Every token with a digit or an at sign is a node.  Neighbours in the text share a potential, and so do
-a token and the next one in the document with the same letters and digits, or the same last digits, however far
+a token and the next one in the document with the same letters and digits (three or more), or the same last digits, however far
 apart.  Weights maximise the pseudo-likelihood of known labels; labels are read from the beliefs of
 loopy message passing, which makes repeated mentions agree.
 """
@@ -59,6 +59,8 @@ def graph(texts: list[str]) -> Graph:
             last_end = end
             letters = "".join(_RUN.findall(match[0])).lower()
             digits = "".join(c for c in letters if c.isdigit())
+            if len(letters) < 3:
+                continue  # too short to mean the same again
             linked = {other for key in (letters, digits[-7:] if len(digits) >= 7 else letters) if (other := seen.get(key)) is not None}
             far += [(other, node) for other in linked]
             seen[letters] = node
