@@ -14,7 +14,7 @@ WHITESPACE_RUN = "[ \\t\\r\\n]+"
 # HTML cleaning rules, applied in this order to a whole page.
 SCRIPT_BLOCK = "(?is)<script.*?</script>"
 STYLE_BLOCK = "(?is)<style.*?</style>"
-LINE_BREAK_TAG = "(?i)<br\\s*/?>|<p\\s[^>]*>"
+LINE_BREAK_TAG = "(?i)<br>|<br/>|<br />|<p\\s[^>]*>"
 ANY_TAG = "<[^>]+>"
 MARK_CHARS = "[#-]"
 OUTER_CONTROL = "\\A[\\x00-\\x20]+|[\\x00-\\x20]+\\z"
@@ -24,6 +24,8 @@ OUTER_CONTROL = "\\A[\\x00-\\x20]+|[\\x00-\\x20]+\\z"
 HAN_CHAR = "\\p{IsHan}"
 NON_HAN_WORD = "[\\p{L}\\p{N}&&[^\\p{IsHan}]]+"
 LETTER_RUN = "\\p{L}+"
+# White space that may stand between the characters of a term.
+BETWEEN = "[\\s\\u00a0\\u3000]*"
 
 
 def whitespace_tokens(text: Column) -> Column:
@@ -53,17 +55,31 @@ def letter_tokens(text: Column) -> Column:
 
 
 def segmentation_pattern(dictionary: Iterable[str] | None = None) -> str:
-    """Regex that cuts text into words, keeping dictionary terms whole.
+    """Regex that cuts lower-cased text into words, keeping dictionary terms whole.
 
-    Terms are tried longest first, so at every position the longest dictionary
-    term wins; elsewhere a Han character is one word and other letters and
-    digits form runs.
+    At every position the longest term that begins there wins, with or without white space between its
+    characters; elsewhere a Han character is one word and other letters and digits form runs.
+    White space in and around terms and their letter case don't count.
     """
-    terms = sorted({t for t in (dictionary or ()) if t}, key=lambda t: (-len(t), t))
-    pieces = [re.escape(t) for t in terms] + [HAN_CHAR, NON_HAN_WORD]
+    tree: dict = {}
+    for term in dictionary or ():
+        node = tree
+        for char in "".join(term.lower().split()):
+            node = node.setdefault(char, {})
+        node[""] = {}
+    tree.pop("", None)
+
+    def branch(node: dict) -> str:
+        longer = "|".join(re.escape(c) + (BETWEEN + rest if (rest := branch(n)) and "" not in n else rest) for c, n in sorted(node.items()) if c)
+        if not longer:
+            return ""
+        return f"(?:{BETWEEN}(?:{longer}))?" if "" in node else f"(?:{longer})"
+
+    pieces = ([branch(tree)] if tree else []) + [HAN_CHAR, NON_HAN_WORD]
     return "(" + "|".join(pieces) + ")"
 
 
 def segment(text: Column, dictionary: Iterable[str] | None = None) -> Column:
-    """Split text without blanks (such as Chinese) into lower-cased words."""
-    return F.regexp_extract_all(F.lower(text), F.lit(segmentation_pattern(dictionary)), 1)
+    """Split text without blanks (such as Chinese) into lower-cased words without white space."""
+    words = F.regexp_extract_all(F.lower(text), F.lit(segmentation_pattern(dictionary)), 1)
+    return F.transform(words, lambda w: F.regexp_replace(w, BETWEEN, ""))

@@ -1,9 +1,8 @@
 """Dense ids and deterministic splits.
 
 ``dense_ids`` numbers distinct values 0..n-1 in value order without a global
-single-partition window: values fall into range buckets cut at approximate
-quantiles, each bucket is ranked on its own, and a small table of bucket
-offsets (one row per bucket) is broadcast back.
+single-partition window: values are partitioned by range, each range is numbered on
+its own, and a small table of offsets (one row per partition) is broadcast back.
 """
 
 from __future__ import annotations
@@ -13,37 +12,21 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-_SPLIT_GRAIN = 1_000_000
-
+from orchard.session import stored
 
-def range_bucket(value: Column, splits: Sequence[float]) -> Column:
-    """Index of the range bucket of ``value`` for ascending split points."""
-    expr = F.lit(0)
-    for i, s in enumerate(splits):
-        expr = F.when(value >= F.lit(s), F.lit(i + 1)).otherwise(expr)
-    return expr
+_SPLIT_GRAIN = 1_000_000
 
 
 def dense_ids(df: DataFrame, col: str, out: str = "idx", buckets: int | None = None) -> DataFrame:
-    """``(col, out)``: distinct non-NULL values of ``col`` numbered 0..n-1 ascending."""
+    """``(col, out)``: distinct non-NULL values of ``col`` (numbers or strings) numbered 0..n-1 ascending."""
     values = df.select(col).where(F.col(col).isNotNull()).distinct()
-    spark = df.sparkSession
-    n_buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    splits: list[float] = []
-    if n_buckets > 1:
-        probs = [i / n_buckets for i in range(1, n_buckets)]
-        splits = sorted(set(values.approxQuantile(col, probs, 0.001)))
-    bucketed = values.withColumn("_bucket", range_bucket(F.col(col), splits))
-    sizes = bucketed.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n"))
-    # One row per bucket: the running total over earlier buckets is the offset.
-    before = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select("_bucket", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
-    ranked = bucketed.withColumn(
-        "_r", F.row_number().over(Window.partitionBy("_bucket").orderBy(col))
-    )
-    return ranked.join(F.broadcast(offsets), "_bucket").select(
-        col, (F.col("_off") + F.col("_r") - 1).cast("bigint").alias(out)
-    )
+    ranges = values.repartitionByRange(buckets, col) if buckets else values.repartitionByRange(col)
+    # The range borders come from a sample, so they are fixed by writing the rows with their range.
+    ranged = stored(ranges.withColumn("_range", F.spark_partition_id()), "value-ranges")
+    before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = ranged.groupBy("_range").agg(F.count(F.lit(1)).alias("_n")).select("_range", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
+    ranked = ranged.withColumn("_r", F.row_number().over(Window.partitionBy("_range").orderBy(col)))
+    return ranked.join(F.broadcast(offsets), "_range").select(col, (F.col("_off") + F.col("_r") - 1).cast("bigint").alias(out))
 
 
 def hash_fraction(keys: Sequence[Column | str], seed: int) -> Column:

@@ -69,6 +69,13 @@ def triplets(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def people_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(node_id, component, size): the smallest id that each person is linked with, directly or through others."""
+    found = g.connected_components(arcs(spark, data_dir)).withColumnRenamed("id", "node_id")
+    every = build_graph(spark, data_dir).select("node_id").join(found, "node_id", "left").select("node_id", F.coalesce("component", "node_id").alias("component"))
+    return every.join(every.groupBy("component").agg(F.count("*").alias("size")), "component").select("node_id", "component", "size")
+
+
 def longest_path_depth(spark: SparkSession, data_dir: str, max_iter: int = 200) -> DataFrame:
     return g.longest_path_depth(build_graph(spark, data_dir), arcs(spark, data_dir), max_iter)
 

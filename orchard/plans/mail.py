@@ -4,8 +4,8 @@ Raw mail files are labelled from the spam index, decoded from GBK and
 flattened to one line; the labelled corpus is written as ``LABEL:TEXT`` lines
 per folder.  Chinese text has no blanks, so words come from dictionary
 segmentation: dictionary terms stay whole, other Han characters are single
-words and Latin letters or digits form runs.  The default dictionary is
-learned from the corpus itself: Han character pairs that occur in many mails.
+words and Latin letters or digits form runs.  The terms come from the user's
+dictionary table.
 """
 
 from __future__ import annotations
@@ -18,26 +18,21 @@ from pyspark.ml.feature import IDF, HashingTF, SQLTransformer, StopWordsRemover
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orchard.functions.text import segment, segmentation_pattern
+from orchard.functions.text import BETWEEN, segment, segmentation_pattern
 from orchard.operators.ids import train_test_split
 from orchard.operators.metrics import confusion_metrics
 from orchard.operators.models import positive_score, save_and_load
 from orchard.operators.text import remove_words
-from orchard.session import work_dir
+from orchard.session import stored, work_dir
 from orchard.sources.lines import parse_label_index
 from orchard.sources.mail import ingest_mail, write_labeled_text
 from orchard.sources.tables import read_table
 
 log = logging.getLogger(__name__)
 
-# Learned dictionary: Han pairs found in at least this share of mails, at most this many.
-DICTIONARY_MIN_SHARE = 0.05
-DICTIONARY_SIZE = 200
-# Learned stop words: words found in at least this share of mails, at most this many.
+# Learned stop words: words found in at least this share of mails.
 STOP_MIN_SHARE = 0.9
-STOP_SIZE = 100
 SPLIT_SEED = 42
-HAN_PAIR = "\\p{IsHan}{2}"
 
 
 def mail_label_index(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,29 +57,28 @@ def mail_ingest(spark: SparkSession, data_dir: str, out: str | None = None) -> D
     return rows
 
 
-def learned_dictionary(texts: DataFrame, min_share: float = DICTIONARY_MIN_SHARE, size: int = DICTIONARY_SIZE) -> list[str]:
-    """Han character pairs present in at least ``min_share`` of the texts (the ``size`` most common)."""
-    n = texts.count()
-    pairs = texts.select(F.explode(F.array_distinct(F.regexp_extract_all("text", F.lit(f"({HAN_PAIR})"), 1))).alias("t"))
-    common = pairs.groupBy("t").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= F.lit(min_share * n))
-    return [r["t"] for r in common.orderBy(F.col("n").desc(), F.col("t")).limit(size).collect()]
+def dictionary_terms(spark: SparkSession, data_dir: str) -> list[str]:
+    """The user's dictionary, in lower case and without white space; its size doesn't depend on the mails."""
+    terms = read_table(spark, data_dir, "mail_terms").select(F.regexp_replace(F.lower("term"), BETWEEN, "").alias("term"))
+    return sorted(r["term"] for r in terms.where("term <> ''").distinct().collect())
 
 
-def learned_stop_words(words: DataFrame, min_share: float = STOP_MIN_SHARE, size: int = STOP_SIZE) -> list[str]:
-    """Words present in at least ``min_share`` of the documents (the ``size`` most common)."""
+def learned_stop_words(words: DataFrame, terms: list[str], min_share: float = STOP_MIN_SHARE) -> list[str]:
+    """Words present in at least ``min_share`` of the documents, without dictionary terms.
+
+    A text of w words has at most w of them, so there are at most w / ``min_share`` for a mean of w.
+    """
     n = words.count()
     present = words.select(F.explode(F.array_distinct("words")).alias("w"))
     common = present.groupBy("w").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= F.lit(min_share * n))
-    return [r["w"] for r in common.orderBy(F.col("n").desc(), F.col("w")).limit(size).collect()]
+    return sorted({r["w"] for r in common.collect()} - set(terms))
 
 
-def segmented_mail(spark: SparkSession, data_dir: str, dictionary=None, stop_words=None) -> DataFrame:
+def segmented_mail(spark: SparkSession, data_dir: str) -> DataFrame:
     """(folder, file, label, words): decoded mail cut into words, stop words dropped."""
-    mail = decoded_mail(spark, data_dir).checkpoint()
-    dictionary = learned_dictionary(mail) if dictionary is None else dictionary
-    words = mail.select("folder", "file", "label", segment(F.col("text"), dictionary).alias("words"))
-    stop = learned_stop_words(words) if stop_words is None else stop_words
-    return words.select("folder", "file", "label", remove_words(F.col("words"), stop).alias("words"))
+    terms = dictionary_terms(spark, data_dir)
+    words = stored(decoded_mail(spark, data_dir).select("folder", "file", "label", segment(F.col("text"), terms).alias("words")), "mail-words")
+    return words.withColumn("words", remove_words(F.col("words"), learned_stop_words(words, terms)))
 
 
 def mail_segment(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,8 +98,10 @@ def mail_token_stage(spark: SparkSession, data_dir: str) -> DataFrame:
 def spam_pipeline(dictionary, stop_words, width: int, classifier) -> Pipeline:
     """Segmentation, stop words, hashed term counts, IDF and a classifier, saved as one model."""
     pattern = segmentation_pattern(dictionary).replace("\\", "\\\\").replace("'", "\\'")
+    between = BETWEEN.replace("\\", "\\\\")
     return Pipeline(stages=[
-        SQLTransformer(statement=f"SELECT *, regexp_extract_all(lower(text), '{pattern}', 1) AS words FROM __THIS__"),
+        SQLTransformer(statement=f"SELECT *, regexp_extract_all(lower(text), '{pattern}', 1) AS pieces FROM __THIS__"),
+        SQLTransformer(statement=f"SELECT *, transform(pieces, w -> regexp_replace(w, '{between}', '')) AS words FROM __THIS__"),
         StopWordsRemover(inputCol="words", outputCol="kept", stopWords=list(stop_words), caseSensitive=True),
         HashingTF(inputCol="kept", outputCol="tf", numFeatures=width),
         IDF(inputCol="tf", outputCol="tfidf"),
@@ -117,9 +113,9 @@ def _spam_filter(spark: SparkSession, data_dir: str, width: int, classifier, nam
     mail = decoded_mail(spark, data_dir).where(F.col("label").isNotNull()).checkpoint()
     mail = mail.withColumn("label_value", F.col("label").cast("double"))
     train, test = train_test_split(mail, ["folder", "file"], (0.7, 0.3), seed)
-    dictionary = learned_dictionary(train)
-    words = train.select(segment(F.col("text"), dictionary).alias("words"))
-    stop = learned_stop_words(words)
+    dictionary = dictionary_terms(spark, data_dir)
+    words = stored(train.select(segment(F.col("text"), dictionary).alias("words")), "mail-words")
+    stop = learned_stop_words(words, dictionary)
     model = spam_pipeline(dictionary, stop, width, classifier).fit(train)
     loaded = save_and_load(model, work_dir(spark, name), spark.newSession())
     scored = loaded.transform(test).select(

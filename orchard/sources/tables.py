@@ -1,4 +1,4 @@
-"""Parquet tables in a data folder, and table round trips."""
+"""Parquet tables in a data folder."""
 
 from __future__ import annotations
 
@@ -8,16 +8,3 @@ from pyspark.sql import DataFrame, SparkSession
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Load ``<data_dir>/<name>.parquet``."""
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
-
-
-def write_table(df: DataFrame, path: str, partitions: int | None = None) -> str:
-    """Overwrite ``path`` with ``df`` as Parquet, optionally rebalanced first."""
-    out = df.repartition(partitions) if partitions else df
-    out.write.mode("overwrite").parquet(path)
-    return path
-
-
-def roundtrip_table(df: DataFrame, path: str) -> DataFrame:
-    """Write ``df`` to ``path`` and read it back with the schema it was written with."""
-    df.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -66,6 +66,15 @@ def test_site_classifier_compare(spark, sf001):
             assert r["accuracy"] >= 0.75
 
 
+def test_prepared_features_have_one_slot_per_category(spark, sf001):
+    from pyspark.ml.functions import array_to_vector
+
+    pages = sites.site_parse_features(spark, sf001).where(F.forall("features", lambda x: x.isNotNull()))
+    pages = pages.select("category", array_to_vector("features").alias("raw"))
+    train, _ = sites.prepared_features(pages, pages, pages)
+    assert len(train.first()["features"]) == pages.select("category").distinct().count() + 22
+
+
 def test_chi_square_select(spark, sf001):
     rows = sites.chi_square_select(spark, sf001).collect()
     assert sorted(r["pos"] for r in rows) == [8, 10, 13, 14, 16]

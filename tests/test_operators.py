@@ -400,3 +400,41 @@ def test_propagate_min_labels_give_connected_components(spark):
     state = spark.createDataFrame([(i, i) for i in range(1, 8)], "id bigint, value bigint")
     labels = {r[0]: r[1] for r in propagate(state, df, lambda v: v, "min").collect()}
     assert labels == {1: 1, 2: 1, 3: 1, 4: 4, 5: 4, 6: 6, 7: 7}
+
+
+def test_dense_ids_of_strings_over_many_partitions(spark):
+    df = spark.createDataFrame([(f"k{i % 900:04}",) for i in range(2000)], "u string")
+    got = dense_ids(df, "u", "idx", buckets=2000).orderBy("u").collect()
+    assert [r["idx"] for r in got] == list(range(900))
+
+
+def test_connected_components_of_chains_stars_and_loops(spark):
+    from orchard.operators.graph import connected_components
+
+    chain = [(i, i + 1) for i in range(100, 160)]
+    star = [(7, i) for i in range(300, 400)] + [(400, 399)]
+    df = spark.createDataFrame([*chain, *star, *star, (5, 5), (None, 3), (9, None)], "src long, dst long")
+    got = {r["id"]: r["component"] for r in connected_components(df).collect()}
+    expected = {i: 100 for i in range(100, 161)} | {i: 7 for i in [7, *range(300, 401)]} | {5: 5}
+    assert got == expected
+    assert connected_components(df.limit(0)).count() == 0
+
+
+def test_recommender_takes_large_ids_and_breaks_ties_by_id(spark):
+    from orchard.operators.recommend import fit_als, rating_error, recommend_items, recommend_users
+
+    big = 2**40
+    rows = [(big + u, big + i, float(u and (3 * u * u + 7 * i + u * i) % 5)) for u in range(12) for i in range(30)]
+    model = fit_als(spark.createDataFrame(rows, "user_id long, item_id long, rating double"), rank=2, max_iter=3, implicit=True)
+    # User big has no positive preference, so all scores are 0.
+    mine = recommend_items(model, 10).where(F.col("user_id") == big).orderBy("rank").collect()
+    assert {r["score"] for r in mine} == {0.0}
+    assert [r["item_id"] for r in mine] == [big + i for i in range(10)]
+    assert recommend_users(model, 2).count() == 60
+    assert rating_error(model, spark.createDataFrame(rows, "user_id long, item_id long, rating double")).first()["n_pairs"] == 360
+
+
+def test_segmentation_keeps_dictionary_terms(spark):
+    text = spark.createDataFrame([("GBK码 垃 圾邮件 垃圾桶 甲乙丙",)], "t string")
+    got = text.select(segment(F.col("t"), ["gbk 码", "垃圾邮件", "垃圾", " 乙丙 ", "", "乙丙"])).first()[0]
+    assert got == ["gbk码", "垃圾邮件", "垃圾", "桶", "甲", "乙丙"]
