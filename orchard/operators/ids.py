@@ -17,16 +17,20 @@ from orchard.session import stored
 _SPLIT_GRAIN = 1_000_000
 
 
-def dense_ids(df: DataFrame, col: str, out: str = "idx", buckets: int | None = None) -> DataFrame:
-    """``(col, out)``: distinct non-NULL values of ``col`` (numbers or strings) numbered 0..n-1 ascending."""
-    values = df.select(col).where(F.col(col).isNotNull()).distinct()
-    ranges = values.repartitionByRange(buckets, col) if buckets else values.repartitionByRange(col)
+def numbered(rows: DataFrame, order: Sequence[Column | str], out: str, buckets: int | None = None) -> DataFrame:
+    """``rows`` with ``out``: their place 0..n-1 in ascending ``order``, which must leave no ties."""
+    ranges = rows.repartitionByRange(buckets, *order) if buckets else rows.repartitionByRange(*order)
     # The range borders come from a sample, so they are fixed by writing the rows with their range.
     ranged = stored(ranges.withColumn("_range", F.spark_partition_id()), "value-ranges")
     before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     offsets = ranged.groupBy("_range").agg(F.count(F.lit(1)).alias("_n")).select("_range", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
-    ranked = ranged.withColumn("_r", F.row_number().over(Window.partitionBy("_range").orderBy(col)))
-    return ranked.join(F.broadcast(offsets), "_range").select(col, (F.col("_off") + F.col("_r") - 1).cast("bigint").alias(out))
+    ranked = ranged.withColumn("_r", F.row_number().over(Window.partitionBy("_range").orderBy(*order)))
+    return ranked.join(F.broadcast(offsets), "_range").select(*rows.columns, (F.col("_off") + F.col("_r") - 1).cast("bigint").alias(out))
+
+
+def dense_ids(df: DataFrame, col: str, out: str = "idx", buckets: int | None = None) -> DataFrame:
+    """``(col, out)``: distinct non-NULL values of ``col`` (numbers or strings) numbered 0..n-1 ascending."""
+    return numbered(df.select(col).where(F.col(col).isNotNull()).distinct(), [col], out, buckets)
 
 
 def hash_fraction(keys: Sequence[Column | str], seed: int) -> Column:

@@ -12,20 +12,21 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.ml import Pipeline
+from pyspark.errors import AnalysisException
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression, NaiveBayes
 from pyspark.ml.feature import IDF, HashingTF, SQLTransformer, StopWordsRemover
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orchard.functions.text import BETWEEN, segment, segmentation_pattern
-from orchard.operators.ids import train_test_split
+from orchard.operators.ids import hash_split_side, train_test_split
 from orchard.operators.metrics import confusion_metrics
 from orchard.operators.models import positive_score, save_and_load
 from orchard.operators.text import remove_words
 from orchard.session import stored, work_dir
 from orchard.sources.lines import parse_label_index
-from orchard.sources.mail import ingest_mail, write_labeled_text
+from orchard.sources.mail import attach_labels, decode_text, flatten_lines, ingest_mail, read_file_corpus, write_file_corpus, write_labeled_text
 from orchard.sources.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -109,14 +110,17 @@ def spam_pipeline(dictionary, stop_words, width: int, classifier) -> Pipeline:
     ])
 
 
+def fit_spam_filter(train: DataFrame, dictionary: list[str], width: int, classifier) -> PipelineModel:
+    """Learn stop words, term weights and the classifier from decoded mails with a ``label_value``."""
+    words = stored(train.select(segment(F.col("text"), dictionary).alias("words")), "mail-words")
+    return spam_pipeline(dictionary, learned_stop_words(words, dictionary), width, classifier).fit(train)
+
+
 def _spam_filter(spark: SparkSession, data_dir: str, width: int, classifier, name: str, seed: int) -> DataFrame:
     mail = decoded_mail(spark, data_dir).where(F.col("label").isNotNull()).checkpoint()
     mail = mail.withColumn("label_value", F.col("label").cast("double"))
     train, test = train_test_split(mail, ["folder", "file"], (0.7, 0.3), seed)
-    dictionary = dictionary_terms(spark, data_dir)
-    words = stored(train.select(segment(F.col("text"), dictionary).alias("words")), "mail-words")
-    stop = learned_stop_words(words, dictionary)
-    model = spam_pipeline(dictionary, stop, width, classifier).fit(train)
+    model = fit_spam_filter(train, dictionary_terms(spark, data_dir), width, classifier)
     loaded = save_and_load(model, work_dir(spark, name), spark.newSession())
     scored = loaded.transform(test).select(
         "folder", "file", "label",
@@ -136,3 +140,35 @@ def spam_filter_nb(spark: SparkSession, data_dir: str, width: int = 500_000, see
 def spam_filter_lr(spark: SparkSession, data_dir: str, width: int = 5000, seed: int = SPLIT_SEED) -> DataFrame:
     lr = LogisticRegression(featuresCol="tfidf", labelCol="label_value", family="auto")
     return _spam_filter(spark, data_dir, width, lr, "spam-filter-lr", seed)
+
+
+def score_mail(spark: SparkSession, filter_path: str, mail: DataFrame) -> DataFrame:
+    """``(folder, file, prediction, p_spam)`` of undecoded mails by the spam filter saved at ``filter_path``."""
+    try:
+        spark.read.text(f"{filter_path}/metadata")
+    except AnalysisException as error:
+        raise ValueError(f"no saved spam filter at {filter_path}") from error
+    text = F.coalesce(flatten_lines(decode_text(F.col("content"))), F.lit(""))
+    scored = PipelineModel.read().session(spark).load(filter_path).transform(mail.select("folder", "file", text.alias("text")))
+    return scored.select("folder", "file", F.col("prediction").cast("int").alias("prediction"), positive_score("probability").alias("p_spam"))
+
+
+def mail_score_saved(spark: SparkSession, data_dir: str, width: int = 500_000, seed: int = SPLIT_SEED) -> DataFrame:
+    """Train and save a spam filter, then score every mail in a session that knows only the filter's path."""
+    mail = decoded_mail(spark, data_dir).where(F.col("label").isNotNull()).withColumn("label_value", F.col("label").cast("double"))
+    train, _ = train_test_split(mail.checkpoint(), ["folder", "file"], (0.7, 0.3), seed)
+    nb = NaiveBayes(featuresCol="tfidf", labelCol="label_value", smoothing=1.0, modelType="multinomial")
+    path, out = work_dir(spark, "spam-filter"), work_dir(spark, "mail-scores")
+    fit_spam_filter(train, dictionary_terms(spark, data_dir), width, nb).write().save(path)
+    other = spark.newSession()
+    score_mail(other, path, read_table(other, data_dir, "mail")).write.parquet(out)
+    scores = attach_labels(spark.read.parquet(out), mail_label_index(spark, data_dir))
+    trained = F.col("label").isNotNull() & (hash_split_side(["folder", "file"], (0.7, 0.3), seed) == "train")
+    return scores.select("folder", "file", F.col("label").cast("int").alias("label"), trained.alias("trained"), "prediction", "p_spam")
+
+
+def mail_tree_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export every mail to a file of its own, then load the folder tree from its root alone."""
+    root = work_dir(spark, "mail-tree")
+    log.info("%s mail files written", write_file_corpus(read_table(spark, data_dir, "mail"), root))
+    return read_file_corpus(spark, root)

@@ -15,11 +15,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orchard.functions.text import WHITESPACE_RUN
-from orchard.operators.ids import train_test_split
+from orchard.operators.ids import numbered, train_test_split
 from orchard.operators.metrics import accuracy
 from orchard.operators.models import save_and_load
-from orchard.operators.text import document_frequency_ranking, naive_bayes_scores, top_terms
-from orchard.session import work_dir
+from orchard.operators.text import document_frequency_ranking, naive_bayes_scores, token_class_tests, top_terms
+from orchard.session import stored, work_dir
 from orchard.sources.lines import parse_labeled_text, tokenize_labeled_text
 from orchard.sources.tables import read_table
 
@@ -104,3 +104,12 @@ def news_nb_exact(spark: SparkSession, data_dir: str, vocab_size: int = VOCAB_SI
     distinct_lines = lines.select("label", "text", "tokens").dropDuplicates(["label", "text"])
     scored = naive_bayes_scores(lines, distinct_lines, vocab, "label", "tokens", ["label", "text"])
     return scored.select("label", "text", F.col("prediction").cast("int"), F.col("score").cast("double"))
+
+
+def news_word_selection(spark: SparkSession, data_dir: str, share: float = 0.1, false_positives: float = 0.1) -> DataFrame:
+    """Words ranked by how much their presence depends on the class, and which a share or a p-value would select."""
+    tests = token_class_tests(tokenize_labeled_text(labelled_news(spark, data_dir))).withColumn("_down", -F.round("statistic", 6))
+    ranked = stored(numbered(tests, ["_down", "token"], "_place"), "word-tests")
+    rank = (F.col("_place") + 1).cast("int")
+    return ranked.select("token", "n_docs", "statistic", "dof", "p_value", rank.alias("rank"), (rank <= share * ranked.count()).alias("in_share"),
+                         (F.col("p_value") < false_positives).alias("in_fpr"))

@@ -11,11 +11,12 @@ from pyspark.sql import functions as F
 
 from orchard.operators.ids import dense_ids
 from orchard.operators.metrics import average_precision_at_k, mean_average_precision
-from orchard.operators.recommend import default_rating, implicit_strength, latest_pairs, with_titles
+from orchard.operators.recommend import co_rated_neighbours, default_rating, implicit_strength, latest_pairs, with_titles
+from orchard.session import work_dir
+from orchard.sources.lines import read_records, write_records
 from orchard.sources.tables import read_table
 
 
-
 def rated() -> F.Column:
     """A row counts as a rating when its value is above 0."""
     return F.col("rating") > 0
@@ -176,3 +177,29 @@ def rating_time_profile(spark: SparkSession, data_dir: str) -> DataFrame:
         "month", "n_rows", "n_rated", "n_markers", "n_null",
         (F.col("n_markers") / F.col("n_rows")).alias("marker_share"), "mean_rating",
     )
+
+
+def item_neighbours(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """For every rated item, the k items whose ratings by common users are most similar, with titles."""
+    pairs = latest_pairs(ratings(spark, data_dir).where(rated()))
+    best = with_titles(co_rated_neighbours(pairs, k), titles(spark, data_dir), "neighbour_id")
+    return best.select("item_id", "rank", "neighbour_id", "cosine", "title")
+
+
+def write_rating_files(spark: SparkSession, data_dir: str, out: str) -> str:
+    """Export ratings as tab-separated files and the catalogue as files separated by ``|``."""
+    write_records(ratings(spark, data_dir).select("user_id", "item_id", "rating", "rated_at"), f"{out}/ratings")
+    write_records(titles(spark, data_dir).select("item_id", "title", "release_date"), f"{out}/titles", sep="|")
+    return out
+
+
+def load_rating_files(spark: SparkSession, path: str) -> DataFrame:
+    """Every rating of exported files with its item's title and release date."""
+    rows = read_records(spark, f"{path}/ratings", "user_id bigint, item_id bigint, rating double, rated_at timestamp_ntz")
+    items = read_records(spark, f"{path}/titles", "item_id bigint, title string, release_date string", sep="|")
+    return rows.join(items, "item_id", "left").select("user_id", "item_id", "rating", "rated_at", "title", "release_date")
+
+
+def rating_files_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export ratings and catalogue to delimited text files, then load both from the files alone."""
+    return load_rating_files(spark, write_rating_files(spark, data_dir, work_dir(spark, "rating-files")))

@@ -7,8 +7,9 @@ rule, never by position.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, StructType
 
 from orchard.functions.text import whitespace_tokens
 
@@ -173,6 +174,41 @@ def read_libsvm(spark: SparkSession, path: str, num_features: int) -> DataFrame:
     return spark.read.format("libsvm").option("numFeatures", num_features).load(path)
 
 
+# How record files write the characters that would end a field or a line, and the backslash itself.
+RECORD_CODES = {"\\": "\\e", "\t": "\\t", "|": "\\p", "\n": "\\n", "\r": "\\r"}
+RECORD_NULL = "\\N"
+
+
+def write_records(df: DataFrame, path: str, sep: str = "\t") -> str:
+    """Write ``df`` as text files of one record a line that ``read_records`` reads back exactly.
+
+    ``sep`` is a tab or ``|``.  In fields, a backslash is written as ``\\e``, a tab as ``\\t``, ``|`` as ``\\p``,
+    line ends as ``\\n`` and ``\\r``, and NULL as ``\\N``, so every line is one record and files can be split anywhere.
+    """
+    def field(name: str) -> Column:
+        text = F.col(f"`{name}`").cast("string")
+        for char, code in RECORD_CODES.items():
+            text = F.replace(text, F.lit(char), F.lit(code))
+        return F.coalesce(text, F.lit(RECORD_NULL))
+
+    df.select(F.concat_ws(sep, *map(field, df.columns)).alias("value")).write.text(path)
+    return path
+
+
+def read_records(spark: SparkSession, path: str, schema: str, sep: str = "\t") -> DataFrame:
+    """Files of ``write_records`` as a table with the columns and types of ``schema``."""
+    fields = F.split("value", f"[{sep}]", -1)
+
+    def value(at: int, kind: DataType) -> Column:
+        text = F.get(fields, at)
+        for char, code in reversed(RECORD_CODES.items()):
+            text = F.replace(text, F.lit(code), F.lit(char))
+        return F.when(F.get(fields, at) != RECORD_NULL, text).cast(kind)
+
+    columns = StructType.fromDDL(schema)
+    return spark.read.text(path).select(*[value(at, c.dataType).alias(c.name) for at, c in enumerate(columns)])
+
+
 def read_delimited(spark: SparkSession, path: str, schema: str, sep: str = ",", header: bool = False) -> DataFrame:
     """Comma-, tab- or pipe-separated records with an explicit schema; quotes are removed.
 

@@ -8,15 +8,25 @@ session untouched.  Everything else is built-in column work.
 
 from __future__ import annotations
 
+import re
+from collections.abc import Iterator
+
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyarrow import fs
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
+from orchard.session import stored
+
 # A line ends with CRLF, LF or CR.
 LINE_END = "\\r\\n|\\n|\\r"
 FINAL_LINE_END = "(?:\\r\\n|\\n|\\r)\\z"
 
+# Reading raw files: bytes handed on at once, and bytes and files of a task.
+READ_BYTES, TASK_BYTES, TASK_FILES = 1 << 23, 1 << 27, 10_000
+
 
 def _decoder(charset: str):
     @F.pandas_udf(StringType())
@@ -38,29 +48,81 @@ def flatten_lines(text: Column) -> Column:
     return F.regexp_replace(F.regexp_replace(text, FINAL_LINE_END, ""), LINE_END, " ")
 
 
-def _bare_path(path: Column) -> Column:
-    """A file URI without its scheme, so listings and file rows compare equal."""
-    return F.regexp_replace(path, "^[a-z]+:/+", "/")
+def _opened(root: str) -> tuple[fs.FileSystem, str]:
+    return fs.FileSystem.from_uri(re.sub("^file:/+", "/", root.rstrip("/")))
 
 
-def read_file_corpus(spark, root: str) -> DataFrame:
-    """Raw files of a two-level folder tree as ``(folder, file, content)``.
+def write_file_corpus(mail: DataFrame, root: str) -> int:
+    """Write each row's ``content`` to the file FOLDER/FILE below ``root``; returns the number of files.
 
-    Files are read as undecoded bytes; ``folder`` and ``file`` are the last
-    two parts of each path.  The binary file source skips empty files, so
-    those are taken from the file listing Spark already holds and given empty
-    content.
+    Tasks write straight to ``root``, which all executors must reach; a repeated task writes the same files again.
+    Folder and file names that can't be one part of a path raise an error.
     """
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(root)
-    read = files.select(_bare_path(F.col("path")).alias("path"), "content")
-    listing = spark.createDataFrame([(p,) for p in files.inputFiles()], "path string")
-    listed = listing.select(_bare_path(F.col("path")).alias("path"))
-    empty = listed.join(read.select("path"), "path", "left_anti").select("path", F.lit(b"").alias("content"))
-    everything = read.unionByName(empty)
-    parts = F.split(F.col("path"), "/")
-    return everything.select(
-        F.element_at(parts, -2).alias("folder"), F.element_at(parts, -1).alias("file"), F.col("content")
-    )
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        system, base = _opened(root)
+        made = set()
+        for batch in batches:
+            for row in batch.to_pylist():
+                for part in (row["folder"], row["file"]):
+                    if part in (None, "", ".", "..") or "/" in part:
+                        raise ValueError(f"not a file or folder name: {part!r}")
+                folder = f"{base}/{row['folder']}"
+                if folder not in made:
+                    system.create_dir(folder, recursive=True)
+                    made.add(folder)
+                with system.open_output_stream(f"{folder}/{row['file']}", compression=None) as out:
+                    out.write(row["content"] or b"")
+            yield pa.record_batch([pa.array([batch.num_rows])], names=["n"])
+
+    return mail.select("folder", "file", "content").mapInArrow(write, "n long").agg(F.sum("n")).first()[0] or 0
+
+
+def read_file_corpus(spark: SparkSession, root: str) -> DataFrame:
+    """Raw files of a folder tree as ``(folder, file, content)``.
+
+    ``folder`` and ``file`` are the last two parts of each path, whatever characters they have; content is not decoded,
+    and empty files have empty content.  One task lists the top folders, others list what is in them, and the files
+    are then dealt evenly over tasks that read them.
+    """
+    def top(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _ in batches:
+            system, base = _opened(root)
+            yield _listing(system.get_file_info(fs.FileSelector(base)))
+
+    def below(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        system, _ = _opened(root)
+        for batch in batches:
+            for row in batch.to_pylist():
+                found = system.get_file_info(fs.FileSelector(row["path"], recursive=True) if row["size"] is None else [row["path"]])
+                yield _listing([f for f in found if f.type == fs.FileType.File])
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        system, _ = _opened(root)
+        for batch in batches:
+            rows, held = [], 0
+            for path in batch.column(0).to_pylist():
+                with system.open_input_stream(path, compression=None) as file:
+                    rows.append((*path.split("/")[-2:], file.read()))
+                held += len(rows[-1][2])
+                if held > READ_BYTES:
+                    yield _contents(rows)
+                    rows, held = [], 0
+            yield _contents(rows)
+
+    folders = spark.range(0, 1, 1, 1).mapInArrow(top, "path string, size long")
+    files = stored(folders.repartition(spark.sparkContext.defaultParallelism, "path").mapInArrow(below, "path string, size long"), "file-list")
+    size, count = files.agg(F.coalesce(F.sum("size"), F.lit(0)), F.count(F.lit(1))).first()
+    tasks = max(spark.sparkContext.defaultParallelism, size // TASK_BYTES, count // TASK_FILES)
+    return files.select("path").repartition(tasks, "path").mapInArrow(read, "folder string, file string, content binary")
+
+
+def _listing(found: list[fs.FileInfo]) -> pa.RecordBatch:
+    return pa.record_batch([pa.array([f.path for f in found], pa.string()), pa.array([f.size for f in found], pa.int64())], names=["path", "size"])
+
+
+def _contents(rows: list[tuple[str, str, bytes]]) -> pa.RecordBatch:
+    columns = zip(*rows) if rows else ([], [], [])
+    return pa.record_batch([pa.array(c, t) for c, t in zip(columns, (pa.string(), pa.string(), pa.binary()))], names=["folder", "file", "content"])
 
 
 def attach_labels(mail: DataFrame, index: DataFrame) -> DataFrame:

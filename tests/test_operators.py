@@ -438,3 +438,65 @@ def test_segmentation_keeps_dictionary_terms(spark):
     text = spark.createDataFrame([("GBK码 垃 圾邮件 垃圾桶 甲乙丙",)], "t string")
     got = text.select(segment(F.col("t"), ["gbk 码", "垃圾邮件", "垃圾", " 乙丙 ", "", "乙丙"])).first()[0]
     assert got == ["gbk码", "垃圾邮件", "垃圾", "桶", "甲", "乙丙"]
+
+
+def test_record_files_round_trip(spark, tmp_path):
+    from orchard.sources.lines import read_records, write_records
+
+    # Made-up texts with every character that could end a field or a line.
+    texts = [None, "", " a ", "\\N", "\\", "\\t\\e", "a\tb|c\"d\"", "one\ntwo\r\nthree\r", "Ærø 你好", "\\\\p|\\p"]
+    rows = spark.createDataFrame([((1 << 40) + i, t, None if i % 2 else i / 3) for i, t in enumerate(texts)], "id bigint, text string, x double")
+    rows = rows.withColumn("at", F.expr("timestamp_ntz'2020-02-29 23:59:59.000001'"))
+    for name, sep in [("tabs", "\t"), ("bars", "|")]:
+        back = read_records(spark, write_records(rows, str(tmp_path / name), sep), "id bigint, text string, x double, at timestamp_ntz", sep)
+        assert back.dtypes == rows.dtypes and sorted(back.collect(), key=str) == sorted(rows.collect(), key=str)
+
+
+def test_mail_tree_keeps_any_name(spark, tmp_path):
+    from orchard.sources.mail import read_file_corpus, write_file_corpus
+
+    # Made-up mails.
+    rows = [("000", "001", b""), ("a b", "50%.gz", b"\r\n\xff"), ("#1", "x:y", b"z"), ("_h", ".f", b"1"), ("é", "你", "你".encode("gbk"))]
+    mail = spark.createDataFrame(rows, "folder string, file string, content binary")
+    assert write_file_corpus(mail, f"file:{tmp_path}/tree") == 5
+    assert sorted((r[0], r[1], bytes(r[2])) for r in read_file_corpus(spark, f"file:{tmp_path}/tree").collect()) == sorted(rows)
+    with pytest.raises(Exception, match="not a file or folder name"):
+        write_file_corpus(spark.createDataFrame([("..", "a", b"")], mail.schema), str(tmp_path / "bad"))
+
+
+def test_co_rated_neighbours_match_brute_force(spark):
+    from orchard.operators.recommend import co_rated_neighbours
+
+    rng = np.random.default_rng(4)
+    scores = rng.integers(1, 6, (20, 30)) * (rng.random((20, 30)) < 0.3)
+    scores[0] = 5  # one user rated everything
+    rows = [(u, i, float(scores[u, i])) for u, i in zip(*np.nonzero(scores))]
+    pairs = spark.createDataFrame([(int(u), int(i), r) for u, i, r in rows], "user_id bigint, item_id bigint, rating double")
+    got = [tuple(r) for r in co_rated_neighbours(pairs, 4, block=7).orderBy("item_id", "rank").collect()]
+    lengths = np.sqrt((scores**2).sum(0))
+    cosine = np.round(scores.T @ scores / np.outer(lengths, lengths), 9)
+    want = []
+    for i in range(30):
+        best = sorted((j for j in range(30) if j != i and cosine[i, j] > 0), key=lambda j: (-cosine[i, j], j))[:4]
+        want += [(i, n + 1, j, cosine[i, j]) for n, j in enumerate(best)]
+    assert [g[:3] for g in got] == [w[:3] for w in want]
+    assert np.allclose([g[3] for g in got], [w[3] for w in want])
+
+
+def test_token_class_tests_match_chi_square(spark):
+    from pyspark.ml.linalg import Vectors
+    from pyspark.ml.stat import ChiSquareTest
+
+    from orchard.operators.text import token_class_tests
+
+    docs = [("1", ["a", "a", "b"]), ("1", ["a"]), ("2", ["b", "c"]), ("3", ["c", "a"]), ("3", ["c"]), ("2", ["b"]), ("4", ["b", "c"])]
+    docs = [(label, [*tokens, "all"]) for label, tokens in docs]
+    got = {r["token"]: r for r in token_class_tests(spark.createDataFrame(docs, "label string, tokens array<string>")).collect()}
+    flags = spark.createDataFrame([(float(label), Vectors.dense([float(w in tokens) for w in "abc"])) for label, tokens in docs], ["y", "x"])
+    want = ChiSquareTest.test(flags, "x", "y").first()
+    for i, word in enumerate("abc"):
+        assert math.isclose(got[word]["statistic"], want["statistics"][i]) and got[word]["dof"] == 3
+        assert math.isclose(got[word]["p_value"], want["pValues"][i], abs_tol=1e-9)
+    assert got["all"][1:] == (7, 0.0, 0, 1.0)
+    alone = token_class_tests(spark.createDataFrame(docs[:2], "label string, tokens array<string>")).collect()
+    assert {(r["statistic"], r["dof"], r["p_value"]) for r in alone} == {(0.0, 0, 1.0)}
