@@ -70,7 +70,7 @@ def graph(texts: list[str]) -> Graph:
     def pair(edges: list[tuple[int, int]]) -> np.ndarray:
         return np.array(edges, np.int64).reshape(-1, 2)
 
-    return Graph(np.array(owner, np.int64), pair(places), np.array(facts, np.int64).reshape(len(facts), -1), pair(near), pair(far))
+    return Graph(np.array(owner, np.int64), pair(places), np.array(facts, np.int64) if facts else np.zeros((0, 1), np.int64), pair(near), pair(far))
 
 
 def _softmax(scores: np.ndarray) -> np.ndarray:
