@@ -131,7 +131,10 @@ def personal_data(docs: DataFrame, max_texts: int = 2_000, id_col: str = "doc_id
     rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text"), F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"))
     rank = F.xxhash64("doc_id", F.lit(11))
     # Documents that may hold personal data, from any part of the table; the patterns label them.
-    sample = rows.where(F.col("text").rlike("[0-9]{3}|@") & (F.length("text") < 20_000)).orderBy(rank, "doc_id").limit(max_texts).select("text").collect()
+    likely = rows.where(F.col("text").rlike("[0-9]{3}|@") & (F.length("text") < 20_000))
+    # Only ranks that can be among the first leave the tasks: about twice as many as needed.
+    highest = min((1 << 63) - 1, (2 * max_texts << 64) // max(likely.count(), 1) - (1 << 63))
+    sample = likely.where(rank <= highest).orderBy(rank, "doc_id").limit(max_texts).select("text").collect()
     kinds = T.ArrayType(T.StructType().add("start", "long").add("kind", "string").add("end", "long").add("pattern", "boolean"))
     schema = T.StructType([rows.schema["doc_id"], rows.schema["row"]]).add("spans", kinds)
     return rows.mapInArrow(_found(train([r["text"] for r in sample])), schema)
