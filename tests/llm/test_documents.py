@@ -84,6 +84,24 @@ def test_quality_keeps_prose_and_rejects_noise(spark):
     assert quality.resample(docs.limit(0), labels).count() == 0
 
 
+def test_quality_rejects_toxic_prose(spark):
+    rng = random.Random(6)
+
+    def insulted(text):  # Made-up insults, one word in 50.
+        words = text.split()
+        for at in range(0, len(words), 50):
+            words[at + rng.randrange(50)] = rng.choice(["grubface", "mudbrain", "toadling"])
+        return " ".join(words)
+
+    toxic = [i % 5 == 0 for i in range(600)]
+    docs = texts(spark, [insulted(prose(rng, 200)) if t else prose(rng, 200) for t in toxic])
+    labels = spark.createDataFrame([(i, 1, int(toxic[i])) for i in range(400)], "doc_id long, quality int, toxic int")
+    kept = {r["doc_id"] for r in quality.resample(docs, labels).where("kept").collect()}
+    held_out = range(400, 600)
+    assert [i for i in held_out if toxic[i] and i in kept] == []
+    assert [i for i in held_out if not toxic[i] and i not in kept] == []
+
+
 def test_kth_largest_with_ties(spark):
     rows = spark.createDataFrame([(float(i % 7), i) for i in range(500)], "v double, i long")
     expected = sorted(((-(i % 7)), i) for i in range(500))
