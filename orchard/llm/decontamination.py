@@ -2,10 +2,14 @@
 
 Benchmark questions leak into corpora word for word, and with other numbers, names or units.  Both
 sides are therefore reduced to templates: a number becomes the placeholder *number*, a unit after a
-number *unit*, a capitalised word inside a sentence *name* (unless it is all capitals), and every other word counts in
+number *unit*, a run of capitalised words inside a sentence *name* (unless they are all capitals), and every other word counts in
 lower case.  Runs of ``WINDOW`` template words are hashed and joined.  A match counts only if the
-replaced values agree: over all windows of one item at one place of a document, equal values on one side
-stand for equal values on the other.
+replaced values agree: over all windows of one item at one place of a document, equal values in the item
+stand for equal values in the document.  Different values may become equal: 3 apples and 4 pears leak as 5 and 5.
+
+A word added or removed inside an item moves the rest, so matches at neighbouring offsets are added up.  The
+windows over a single changed word count too if the words on both sides of it match.  Items of fewer than two windows'
+words that lose or change a word in the middle have no match on one side, and may stay below the threshold.
 
 A bitmap of fixed size tells which hashes the benchmark has, so only windows that may match leave
 the pass over the texts; the join decides.
@@ -13,6 +17,7 @@ the pass over the texts; the join decides.
 
 from __future__ import annotations
 
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
 
 import numpy as np
@@ -26,6 +31,8 @@ from orchard.session import stored
 WINDOW = 8
 #: Words of a window that may be placeholders; others say too little.
 MOST_SLOTS = 4
+#: Words by which parts of one leaked item may be moved against each other.
+MOST_SHIFT = 8
 BITMAP_BITS = 23
 
 UNITS = """mm cm m km inch inches foot feet yard yards mile miles meter meters metre metres kilometers kilometres
@@ -79,10 +86,17 @@ def template(block: Block) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     at = np.searchsorted(_UNIT_HASHES, own).clip(max=len(_UNIT_HASHES) - 1)
     unit = after_number & (_UNIT_HASHES[at] == own)
 
-    kinds = [number, unit, word & capital & ~first]
-    tokens = np.select(kinds, [_NUMBER, _UNIT, _NAME], own)[word]
-    values = np.where(kinds[0] | kinds[1] | kinds[2], own, _U(0))[word]
-    return tokens, values, np.concatenate([[0], np.cumsum(word)])[found.bounds]
+    name = word & capital & ~first & ~unit
+    further = name & np.concatenate([[False], name[:-1]])[: len(name)]  # words of a name after its first
+    kept = word & ~further
+    # The value of a name is the sum of its words' hashes.
+    heads = np.flatnonzero(~further)
+    whole = np.zeros(len(own), np.uint64)
+    if len(heads):
+        whole[heads] = np.add.reduceat(own, heads)
+    tokens = np.select([number, unit, name], [_NUMBER, _UNIT, _NAME], own)[kept]
+    values = np.where(number | unit | name, whole, _U(0))[kept]
+    return tokens, values, np.concatenate([[0], np.cumsum(kept)])[found.bounds]
 
 
 def windows(block: Block) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -125,11 +139,43 @@ def _keyed(rows: DataFrame, id_col: str) -> DataFrame:
     return rows.select(F.col(id_col).cast("long").alias("id"), F.col("text").cast("string").alias("text")).where("id IS NOT NULL")
 
 
+def covered(places: list[dict], windows: list[int]) -> int:
+    """How many of an item's ``windows`` (sorted positions) its best place in a document holds.
+
+    Each of ``places`` has its offset ``place``, the positions ``ats`` of its matching windows, and ``pairs`` of values.
+    Places up to ``MOST_SHIFT`` words away are added if their values agree with those already there.
+    """
+    places = sorted(places, key=lambda p: p["place"])
+    offsets = [p["place"] for p in places]
+    best = 0
+    for here in places:
+        near = places[bisect_left(offsets, here["place"] - MOST_SHIFT) : bisect_right(offsets, here["place"] + MOST_SHIFT)]
+        values, ats = {}, set()
+        for other in [here, *sorted(near, key=lambda p: -len(p["ats"]))]:
+            pairs = [(x["own"], x["slots"]) for x in other["pairs"]]
+            if all(values.get(own, new) == new for own, new in pairs):
+                values.update(pairs)
+                ats.update(other["ats"])
+        held = sorted(ats)
+        count = len(held)
+        for a, b in zip(held, held[1:]):
+            if 1 < b - a <= WINDOW + 1:
+                count += bisect_left(windows, b) - bisect_right(windows, a)
+        best = max(best, count)
+    return best
+
+
+def _coverage(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        parts = [covered(p.as_py(), w.as_py()) / len(w) for p, w in zip(batch.column(2), batch.column(3))]
+        yield pa.record_batch([batch.column(0), batch.column(1), pa.array(parts, pa.float64())], names=["doc_id", "item_id", "coverage"])
+
+
 def leaks(docs: DataFrame, benchmark: DataFrame, coverage: float = 0.5) -> DataFrame:
     """``doc_id, item_id, coverage``: the items of which a document holds at least ``coverage`` of the windows.
 
     Null and empty texts, and items of fewer than ``WINDOW`` words, match nothing.  Items with equal texts are
-    all returned.  ``coverage`` is that of the item's best place in the document.
+    all returned.  ``coverage`` is that of the item's best place in the document; see ``covered``.
     """
     items = stored(_keyed(benchmark, "item_id").mapInArrow(_emit(None), _WINDOWS), "benchmark-windows")
     bits = items.select(F.shiftrightunsigned("window", 64 - BITMAP_BITS).alias("bit")).distinct().toPandas()["bit"].to_numpy(np.int64)
@@ -142,11 +188,12 @@ def leaks(docs: DataFrame, benchmark: DataFrame, coverage: float = 0.5) -> DataF
         F.col("id").alias("doc_id"), "item_id", (F.col("position") - F.col("at")).alias("place"), "at",
         F.filter(F.arrays_zip("own", "slots"), lambda x: x["own"] != 0).alias("pairs"))
     places = matched.groupBy("doc_id", "item_id", "place").agg(
-        F.count_distinct("at").alias("n"), F.array_distinct(F.flatten(F.collect_set("pairs"))).alias("pairs"))
-    agree = (F.size("pairs") == F.size(F.array_distinct("pairs.own"))) & (F.size("pairs") == F.size(F.array_distinct("pairs.slots")))
-    sizes = items.groupBy(F.col("id").alias("item_id")).agg(F.count_distinct("position").alias("size"))
-    best = places.where(agree).groupBy("doc_id", "item_id").agg(F.max("n").alias("n"))
-    return best.join(sizes, "item_id").select("doc_id", "item_id", (F.col("n") / F.col("size")).alias("coverage")).where(F.col("coverage") >= coverage)
+        F.collect_set("at").alias("ats"), F.array_distinct(F.flatten(F.collect_set("pairs"))).alias("pairs"))
+    agree = F.size("pairs") == F.size(F.array_distinct("pairs.own"))
+    found = places.where(agree).groupBy("doc_id", "item_id").agg(F.collect_list(F.struct("place", "ats", "pairs")).alias("places"))
+    own = items.groupBy(F.col("id").alias("item_id")).agg(F.sort_array(F.collect_set("position")).alias("windows"))
+    parts = found.join(own, "item_id").select("doc_id", "item_id", "places", "windows").mapInArrow(_coverage, "doc_id long, item_id long, coverage double")
+    return parts.where(F.col("coverage") >= coverage)
 
 
 def contamination(docs: DataFrame, benchmark: DataFrame, coverage: float = 0.5) -> DataFrame:

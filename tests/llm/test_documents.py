@@ -119,6 +119,16 @@ def test_leaks_with_other_values(spark):
     assert not any(r["contaminated"] for r in found[4:])
 
 
+def test_leaks_with_moved_words_and_equal_new_values(spark):
+    short = "a clerk packs red pens into small boxes while the other clerk carries them down to storage"
+    fruit = "a boy has 3 apples and 4 pears in his basket and wants to share them fairly with Maria after school today"
+    benchmark = spark.createDataFrame([(1, short), (2, fruit)], "item_id long, text string")
+    rows = [short.replace("boxes", "boxes often"), fruit.replace("basket", "old basket"), fruit.replace("his basket", "basket"),
+            fruit.replace("Maria", "Anna Lena Smith"), fruit.replace("3", "5").replace("4", "5"), " ".join(short.split()[:9]), " ".join(fruit.split()[:12])]
+    found = decontamination.contamination(texts(spark, rows), benchmark).orderBy("doc_id").collect()
+    assert [r["item_ids"] for r in found] == [[1], [2], [2], [2], [2], [], []]
+
+
 def test_license_notices(spark):
     rows = ["Some text\nReleased under the MIT License.\nmore", "licensed under the apache license version 2.0", "a license to sing under the stars", None, "", dict(licenses.TEMPLATES)["ISC"]]
     found = licenses.license_notices(texts(spark, rows)).orderBy("doc_id").collect()
