@@ -7,7 +7,7 @@ documents form groups, and the smallest id of each group stays.
 1. One pass over the texts gives each document its MinHash signature, the signature's bands and a
    key of its set.
 2. Documents with equal sets are one group from the start; only the smallest id goes on.
-3. Documents that share a band form a bucket.  A second pass over the texts gives the full sets, as 40-bit
+3. Documents that share a band form a bucket.  A second pass over the texts gives the full sets, as 64-bit
    hashes, of those that share a bucket with others.  Each bucket's members are compared with its
    smallest set, so a bucket of n makes n - 1 pairs, and most groups are complete after that.
 4. A pair's signatures are compared batch by batch.  It is dropped as soon as the
@@ -33,8 +33,6 @@ from orchard.operators.graph import connected_components
 from orchard.session import stored
 
 BANDS, ROWS = 30, 5
-#: Bytes kept of each shingle hash.  Two sets of 20,000 shingles have a false match in 1 of 2,700 cases.
-HASH_BYTES = 5
 #: Shingles in one side of a block of exact comparisons.
 BLOCK_SHINGLES = 100_000
 _WORD = (~SPACE).astype(np.uint8)
@@ -55,13 +53,12 @@ def shingle_sets(block: Block, size: int) -> Iterator[np.ndarray]:
     whole = np.zeros(max(0, len(own) - size + 1), np.uint64)
     for k, factor in enumerate(factors):
         whole += own[k : k + len(whole)] * factor
-    whole = mix(whole) & ~_U((1 << 8 * (8 - HASH_BYTES)) - 1)
+    whole = mix(whole)
     for a, b in zip(words.bounds[:-1], words.bounds[1:]):
         if b - a >= size:
             yield np.unique(whole[a : b - size + 1])
         elif b > a:
-            short = mix((own[a:b] * np.array(factors[: b - a])).sum(keepdims=True) + _U(b - a))
-            yield short & ~_U((1 << 8 * (8 - HASH_BYTES)) - 1)
+            yield mix((own[a:b] * np.array(factors[: b - a])).sum(keepdims=True) + _U(b - a))
         else:
             yield own[:0]
 
@@ -76,13 +73,11 @@ def signature(shingles: np.ndarray) -> np.ndarray:
 
 
 def packed(shingles: np.ndarray) -> bytes:
-    return shingles.astype(">u8").view(np.uint8).reshape(-1, 8)[:, :HASH_BYTES].tobytes()
+    return shingles.astype("<u8").tobytes()
 
 
 def unpacked(raw: bytes) -> np.ndarray:
-    wide = np.zeros((len(raw) // HASH_BYTES, 8), np.uint8)
-    wide[:, :HASH_BYTES] = np.frombuffer(raw, np.uint8).reshape(-1, HASH_BYTES)
-    return wide.view(">u8").ravel().astype(np.uint64)
+    return np.frombuffer(raw, "<u8").astype(np.uint64)
 
 
 _SKETCH = pa.schema([("doc_id", pa.int64()), ("n_shingles", pa.int64()), ("set_key", pa.binary()),

@@ -7,6 +7,7 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -65,6 +66,13 @@ def test_near_duplicates_of_an_empty_table(spark):
     assert near_dedup.near_duplicates(texts(spark, ["a b"]).limit(0)).count() == 0
 
 
+def test_shingles_of_a_huge_text_are_all_counted():
+    text = " ".join(map(str, range(3_000_000)))
+    own = next(near_dedup.shingle_sets(next(near_dedup.blocks(pa.array([text]))), 4))
+    assert len(own) == 3_000_000 - 3
+    assert (near_dedup.unpacked(near_dedup.packed(own)) == own).all()
+
+
 def test_bayesian_bound_keeps_similar_pairs():
     bounds = near_dedup.least_matches(0.8, 1e-6, 10, 150)
     rng = np.random.default_rng(1)
