@@ -10,14 +10,17 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orchard.llm.chat_windows import chat_windows, read_turns
 from orchard.llm.decontamination import contamination
 from orchard.llm.embedding_dedup import near_duplicate_vectors
 from orchard.llm.language_id import identify_languages
 from orchard.llm.licenses import license_notices
 from orchard.llm.near_dedup import near_duplicates
 from orchard.llm.page_text import extract
+from orchard.llm.periodic_runs import periodic_runs
 from orchard.llm.personal_data import KINDS, listed, personal_data
 from orchard.llm.quality import resample
+from orchard.llm.target_draw import draw_like_target
 from orchard.llm.token_counts import token_counts
 from orchard.llm.word_bpe import encode_decode
 from orchard.sources.tables import read_table
@@ -88,3 +91,33 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predicted language of every document: ``doc_id, held_out, lang_pred, score``."""
     return identify_languages(read_table(spark, data_dir, "documents"))
+
+
+def periodic_run_digests(docs: DataFrame) -> DataFrame:
+    """Periodic runs of every document's words, the strongest one, and digests of all runs and of the text without repeats.
+
+    The strongest run has the most periods; of equals the first, then the shortest period counts.
+    """
+    found = periodic_runs(docs)
+    best = F.reduce("runs", F.get("runs", F.lit(0)), lambda a, r: F.when(r["length"] * a["period"] > a["length"] * r["period"], r).otherwise(a))
+    listed_runs = F.concat_ws("", F.transform("runs", lambda r: F.concat(r["start"], F.lit(","), r["length"], F.lit(","), r["period"], F.lit("\n"))))
+    rows = found.select("doc_id", F.size("runs").cast("long").alias("n_runs"), best.alias("best"), _sha256(listed_runs).alias("runs_sha256"), _sha256(F.col("collapsed")).alias("collapsed_sha256"))
+    return rows.select("doc_id", "n_runs", "best.start", "best.length", "best.period", F.expr("1000 * best.length div best.period").alias("exponent_milli"), "runs_sha256", "collapsed_sha256")
+
+
+def target_draw(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A quarter of the documents, drawn to resemble the benchmark texts: ``doc_id, n_features, weight, score, rank``."""
+    return draw_like_target(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+
+
+def chat_digests(turns: DataFrame) -> DataFrame:
+    """Conversations formatted as training windows and read back: turns, texts under the loss and formatted length, as counts and digests.
+
+    A digest covers a whole conversation, so its windows meet in one row; everything before that is spread.
+    """
+    window = F.struct("block", "window", "turns", "targets", "n_chars")
+    whole = read_turns(chat_windows(turns)).groupBy("conv_id").agg(F.sort_array(F.collect_list(window)).alias("windows"))
+    said = F.flatten("windows.turns")
+    whole = whole.select("conv_id", said.alias("turns"), F.concat_ws("", F.flatten("windows.targets")).alias("targets"), F.aggregate("windows.n_chars", F.lit(0).cast("long"), lambda a, n: a + n).alias("formatted_chars"))
+    return whole.select("conv_id", F.size("turns").cast("long").alias("n_turns"), _sha256(F.concat_ws("", F.transform("turns", lambda t: F.concat(t, F.lit("\n"))))).alias("turns_sha256"),
+                        F.length("targets").cast("long").alias("loss_chars"), _sha256(F.col("targets")).alias("loss_sha256"), "formatted_chars")
