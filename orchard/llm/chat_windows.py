@@ -7,8 +7,8 @@ replies of the assistant count for the loss: ``loss`` marks their text, and repe
 The template puts each turn between marks.  Texts can hold the same strings, so ``<|`` inside a text gets a backslash, and one
 that has backslashes already gets one more; ``read_turns`` takes them off again.
 
-Running sums are taken within blocks of consecutive turn numbers, and windows are put together one by one, so a very long
-conversation is spread over the tasks.
+Sums are taken and windows put together within blocks of consecutive turn numbers, so a very long conversation is spread over the
+tasks and texts are shuffled once.  The first window of a block repeats the system turn, but no turns of the block before.
 """
 
 from __future__ import annotations
@@ -22,7 +22,7 @@ START, END, LINE = "<|im_start|>", "<|im_end|>\n", "<|line|>"
 #: Tokens that the marks and the role of a turn take.
 MARKS = 5
 #: Turn numbers in one block: two to the power of this.
-_BLOCK_BITS = 10
+_BLOCK_BITS = 12
 
 
 def estimated_tokens(text: Column) -> Column:
@@ -66,21 +66,20 @@ def chat_windows(turns: DataFrame, room: int = 1536, history: int = 384, tokens:
     in an earlier window too.  ``loss`` lists the start and length, in characters, of the assistant's new texts.
 
     Null texts and roles are empty ones.  Turns without a number come first, equal numbers go by role and text, and repeated rows
-    are all kept.  Turns without a conversation form one of their own.  Other columns are not read.
+    are all kept.  Turns without a conversation form one of their own and repeat no system turn.  Other columns are not read.
     """
     rows = turns.select(F.col("conv_id").cast("long").alias("conv_id"), F.col("turn").cast("long").alias("turn"), F.coalesce(F.col("role").cast("string"), F.lit("")).alias("role"),
                         F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
     # Turns without a number sort before all others, and so does their block.
     sized = rows.withColumn("block", F.coalesce(F.shiftright("turn", _BLOCK_BITS), F.lit(-(1 << 62)))).withColumn("tokens", (tokens(F.col("text")) + MARKS).cast("long"))
     spans = _with_spans(sized, room)
-    following = F.struct(F.when(F.col("last"), F.col("block") + 1).otherwise(F.col("block")).alias("block"),
-                         F.when(F.col("last"), 0).otherwise(F.col("span") + 1).cast("long").alias("window"), F.lit(False).alias("new"))
-    own = F.struct("block", F.col("span").cast("long").alias("window"), F.lit(True).alias("new"))
+    own, following = (F.struct((F.col("span") + k).cast("long").alias("window"), F.lit(not k).alias("new")) for k in (0, 1))
     # A turn goes into its own window and, if few tokens follow it there, into the next.
-    dealt = spans.select("conv_id", "turn", "role", "text", F.explode(F.when(F.col("left") <= history, F.array(own, following)).otherwise(F.array(own))).alias("to"))
-    grouped = dealt.groupBy("conv_id", "to.block", "to.window").agg(F.sort_array(F.collect_list(F.struct("to.new", "turn", "role", "text"))).alias("turns")).where(F.element_at("turns", -1)["new"])
-    system = rows.where("role = 'system'").groupBy("conv_id").agg(F.min(F.struct("turn", "role", "text")).alias("system")).withColumnRenamed("conv_id", "of")
-    return _formatted(grouped.join(system, F.col("conv_id").eqNullSafe(F.col("of")), "left"))
+    repeats = ~F.col("last") & (F.col("left") <= history)
+    dealt = spans.select("conv_id", "block", "turn", "role", "text", F.explode(F.when(repeats, F.array(own, following)).otherwise(F.array(own))).alias("to"))
+    grouped = dealt.groupBy("conv_id", "block", "to.window").agg(F.sort_array(F.collect_list(F.struct("to.new", "turn", "role", "text"))).alias("turns"))
+    system = rows.where("role = 'system'").groupBy("conv_id").agg(F.min(F.struct("turn", "role", "text")).alias("system"))
+    return _formatted(grouped.join(sized.select("conv_id", "block").distinct().join(system, "conv_id"), ["conv_id", "block"], "left"))
 
 
 def _formatted(windows: DataFrame) -> DataFrame:
