@@ -218,7 +218,9 @@ def test_token_counts_equal_the_library(chunk, overlap):
     with open(file("byte_bpe_50k.json"), encoding="utf-8") as source:
         definition = source.read()
     library, encoder, rng = Tokenizer.from_str(definition), ChunkEncoder(definition, chunk, overlap), random.Random(2)
-    for text in [*ODD, *("".join(rng.choice("ab 'sT1.\n\té漢  ") for _ in range(rng.randrange(200))) for _ in range(500))]:
+    huge = ["".join(rng.choice(kind) for _ in range(150_000)) for kind in ("漢字仮名", "漢字。a ", "x' ", "word s.")] if chunk > 1000 else []
+    mixed = ["".join(rng.choice(["a", "b", " ", "'s", "T", "1", ".", "\n\t", "é", "漢", "  ", "<|endoftext|>", "|e"]) for _ in range(rng.randrange(200))) for _ in range(1000)]
+    for text in [*ODD, *huge, *mixed]:
         assert encoder.count(text) == len(library.encode(text, add_special_tokens=False))
 
 
