@@ -62,4 +62,14 @@ def stored(df, purpose: str):
     spark = df.sparkSession
     path = work_dir(spark, purpose)
     df.write.mode("overwrite").parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    table = spark.read.schema(df.schema).parquet(path)
+    table._stored_at = path
+    return table
+
+
+def discard(*tables):
+    """Delete tables that ``stored`` has written and returned, once nothing reads them any more."""
+    for table in tables:
+        sc = table.sparkSession.sparkContext
+        folder = sc._jvm.org.apache.hadoop.fs.Path(table._stored_at)
+        folder.getFileSystem(sc._jsc.hadoopConfiguration()).delete(folder, True)
