@@ -30,11 +30,11 @@ from pyspark.sql import functions as F
 
 from orchard.llm.bytetext import LOWERED, SPACE, Block, blocks, hashes, mix, runs
 from orchard.operators.graph import connected_components
-from orchard.session import stored
+from orchard.session import discard, stored
 
 BANDS, ROWS = 30, 5
-#: Shingles in one side of a block of exact comparisons.
-BLOCK_SHINGLES = 100_000
+#: Shingles and documents in one side of a block of exact comparisons.
+BLOCK_SHINGLES, BLOCK_ROWS = 100_000, 2_000
 _WORD = (~SPACE).astype(np.uint8)
 _U = np.uint64
 _rng = np.random.default_rng(7)
@@ -198,10 +198,12 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, miss: fl
     batch = 2 * ROWS
     bounds = least_matches(percent / 100, miss, batch, BANDS * ROWS)
     likely = stored(_with_both(pairs, first, "signature").mapInArrow(_plausible(bounds, batch), "src long, dst long"), "likely-pairs")
-    needed = others.select("doc_id").union(likely.select("src")).distinct()
-    sets = stored(texts.mapInArrow(_sets(words), "doc_id long, shingles binary").join(needed, "doc_id", "left_semi"), "sets")
+    # Stored, the ids have a known size, so few of them go to the texts instead of the texts to them.
+    needed = stored(others.select("doc_id").union(likely.select("src")).distinct(), "needed")
+    sets = stored(texts.join(needed, "doc_id", "left_semi").mapInArrow(_sets(words), "doc_id long, shingles binary"), "sets")
     links = stored(_with_both(likely, sets, "shingles").mapInArrow(_confirmed(percent), "src long, dst long"), "links")
     more = stored(_rest(others, sets, connected_components(links), percent), "links")
+    discard(sets, needed, likely, others)
     component = connected_components(links.union(more)).withColumnRenamed("id", "doc_id")
     labels = first.select("set_key", "doc_id").join(component, "doc_id", "left").select("set_key", F.coalesce("component", "doc_id").alias("component_id"))
     every = sketches.select("doc_id", "n_shingles", "set_key").join(labels, "set_key", "left")
@@ -213,12 +215,12 @@ def _rest(others: DataFrame, sets: DataFrame, component: DataFrame, percent: int
     """Links that join groups among bucket members that were compared only with their bucket's centre."""
     labelled = stored(others.select("bucket", "doc_id", "n_shingles").join(component.withColumnRenamed("id", "doc_id"), "doc_id", "left")
                       .withColumn("component", F.coalesce("component", "doc_id")), "labelled")
-    opened = (labelled.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.sum("n_shingles").alias("size"),
+    opened = (labelled.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.sum("n_shingles").alias("size"), F.count("*").alias("rows"),
                                              F.bit_xor(F.xxhash64("doc_id")).alias("members"))
               .where("low < high")
               # Bands often gather the same documents; one such bucket is enough.
-              .groupBy("members", "size").agg(F.min("bucket").alias("bucket")))
-    parts = F.ceil(F.col("size") / BLOCK_SHINGLES).cast("int")
+              .groupBy("members", "size", "rows").agg(F.min("bucket").alias("bucket")))
+    parts = F.ceil(F.greatest(F.col("size") / BLOCK_SHINGLES, F.col("rows") / BLOCK_ROWS)).cast("int")
     mine = F.pmod(F.xxhash64("doc_id"), F.col("parts")).cast("int")
     spread = (labelled.join(opened.select("bucket", parts.alias("parts")), "bucket").withColumn("mine", mine)
               .select("bucket", "doc_id", "component", "mine", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("other"))
