@@ -7,10 +7,15 @@ checkpointed to the session's reliable checkpoint folder (or, when asked,
 only every few rounds), so plans stay small and a lost executor recomputes at
 most those rounds; the convergence statistic is a small aggregation over the
 stored state.
+
+A vertex with very many outgoing edges would put them all into one task.  So its
+edges are dealt over several parts by destination, and its value is sent to each part.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,6 +23,27 @@ from pyspark.sql import functions as F
 from orchard.session import checkpoint_dir, stored
 
 
+#: Outgoing edges of a vertex that stay together in one task.
+EDGES_PER_PART = 500_000
+
+
+def split_hubs(edges: DataFrame, edges_per_part: int = EDGES_PER_PART) -> tuple[DataFrame, DataFrame]:
+    """``edges`` with the ``part`` of their source that they fall into, and ``(id, parts)`` of the sources with several parts."""
+    sizes = edges.groupBy(F.col("src").alias("id")).agg(F.ceil(F.count(F.lit(1)) / edges_per_part).cast("int").alias("parts"))
+    hubs = sizes.where("parts > 1")
+    dealt = F.pmod(F.xxhash64("dst"), F.coalesce("parts", F.lit(1))).cast("int")
+    return edges.join(hubs, edges["src"] == hubs["id"], "left").select(*[edges[c] for c in edges.columns], dealt.alias("part")), hubs
+
+
+def _with_parts(vertices: DataFrame, hubs: DataFrame) -> DataFrame:
+    return vertices.join(hubs, "id", "left").withColumn("parts", F.coalesce("parts", F.lit(1)))
+
+
+def _to_parts(vertices: DataFrame, value: str) -> DataFrame:
+    """``(src, value, part)``: a row for each part of a vertex's outgoing edges."""
+    return vertices.select(F.col("id").alias("src"), value, F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"))
+
+
 def _materialize(df: DataFrame, round_no: int, every: int, **stats: Column):
     """Store ``df`` for the next round and return it with the round's ``stats``.
 
@@ -79,10 +105,21 @@ def top_vertex(df: DataFrame, value: str, vertex: str = "vertex") -> DataFrame:
     return df.orderBy(F.col(value).desc(), F.col(vertex).asc()).limit(1)
 
 
-def aggregate_neighbors(vertices: DataFrame, edges: DataFrame, message: Column, agg, to: str = "dst", id_col: str = "node_id") -> DataFrame:
-    """Send ``message`` (over triplet columns) along each edge to one end and reduce per vertex."""
-    trip = triplets(vertices, edges, id_col, attrs=[c for c in vertices.columns if c != id_col])
-    return trip.groupBy(F.col(to).alias(id_col)).agg(agg(message).alias("msg"))
+def aggregate_neighbors(vertices: DataFrame, edges: DataFrame, reduce: Callable[[Column], Column], to_src: Column | None = None,
+                        to_dst: Column | None = None, id_col: str = "node_id") -> DataFrame:
+    """``(id_col, msg)``: what each vertex gets from its edges, reduced.
+
+    ``to_src`` and ``to_dst`` are the messages that every edge sends to its ends, over ``src``, ``dst``, the edge's own columns and the
+    attributes of both ends (``src_<attr>``, ``dst_<attr>``).  NULL messages are not sent, and vertices that get none are left out.
+    Both ends are served in one pass, and messages are reduced before they are shuffled.
+    """
+    ends = [(F.col(end), message) for end, message in (("src", to_src), ("dst", to_dst)) if message is not None]
+    if not ends:
+        raise ValueError("a message to at least one end is needed")
+    attrs = [c for c in vertices.columns if c != id_col]
+    sent = F.explode(F.array(*[F.struct(end.alias("to"), message.alias("msg")) for end, message in ends])).alias("sent")
+    messages = triplets(vertices, edges, id_col, attrs).select(sent).where("sent.msg IS NOT NULL")
+    return messages.groupBy(F.col("sent.to").alias(id_col)).agg(reduce(F.col("sent.msg")).alias("msg"))
 
 
 def degree_table(vertices: DataFrame, arcs: DataFrame, id_col: str = "node_id", role: str = "role") -> DataFrame:
@@ -110,45 +147,46 @@ def propagate(
     edges: DataFrame,
     send,
     keep: str = "max",
-    max_iter: int = 200,
+    max_iter: int | None = 200,
     checkpoint_every: int = 1,
+    edges_per_part: int = EDGES_PER_PART,
 ) -> DataFrame:
     """Push vertex values along edges until none changes; returns ``(id, value)``.
 
-    ``state`` holds ``(id, value)``.  Each round, every vertex whose value
-    changed in the previous round (all vertices in the first) sends
+    ``state`` holds ``(id, value)``; a vertex with a NULL value has none yet and sends nothing.
+    Each round, every vertex whose value changed in the previous round (all with a value in the first) sends
     ``send(value)`` along its out-edges; a vertex keeps the largest (``keep``
     = "max") or smallest ("min") of its value and the messages it receives.
     Values only move one way, so the loop reaches a fixpoint unless a cycle
-    keeps improving them; after ``max_iter`` rounds with changes
-    ``RuntimeError`` is raised.  Parallel edges are merged first.
+    keeps improving them; if values still change after ``max_iter`` rounds,
+    ``RuntimeError`` is raised.  Without ``max_iter`` there is no limit.  Parallel edges are merged first.
     """
     if keep not in ("max", "min"):
         raise ValueError("keep is 'max' or 'min'")
     reduce, better = (F.max, F.greatest) if keep == "max" else (F.min, F.least)
-    improves = (lambda new, old: new > old) if keep == "max" else (lambda new, old: new < old)
     checkpoint_dir(state.sparkSession)
-    links = edges.select("src", "dst").distinct().repartition("src").persist(StorageLevel.MEMORY_AND_DISK)
-    current = state.select("id", "value", F.lit(True).alias("active")).checkpoint()
+    links, hubs = split_hubs(edges.select("src", "dst").distinct(), edges_per_part)
+    links = links.repartition("src", "part").persist(StorageLevel.MEMORY_AND_DISK)
+    current = _with_parts(state.select("id", "value", F.col("value").isNotNull().alias("active")), hubs).checkpoint()
     previous = None
+    round_no = 0
     try:
-        for round_no in range(1, max_iter + 1):
-            senders = current.where("active").select(F.col("id").alias("src"), "value")
-            msgs = links.join(senders, "src").groupBy(F.col("dst").alias("id")).agg(
+        while True:
+            round_no += 1
+            msgs = links.join(_to_parts(current.where("active"), "value"), ["src", "part"]).groupBy(F.col("dst").alias("id")).agg(
                 reduce(send(F.col("value"))).alias("msg")
             )
-            nxt = current.join(msgs, "id", "left").select(
-                "id",
-                better(F.col("value"), F.coalesce(F.col("msg"), F.col("value"))).alias("value"),
-                F.coalesce(improves(F.col("msg"), F.col("value")), F.lit(False)).alias("active"),
-            )
+            value = better("value", "msg")
+            nxt = current.join(msgs, "id", "left").select("id", value.alias("value"), (~value.eqNullSafe(F.col("value"))).alias("active"), "parts")
             nxt, stats = _materialize(nxt, round_no, checkpoint_every, changed=F.count_if(F.col("active")))
             if previous is not None:
                 previous.unpersist()
             previous = current = nxt
             if not stats["changed"]:
                 return current.select("id", "value")
-        raise RuntimeError(f"values still change after {max_iter} rounds; the graph has a cycle")
+            # The round after the last one only shows whether values have settled.
+            if max_iter is not None and round_no > max_iter:
+                raise RuntimeError(f"values still change after {max_iter} rounds; the graph has a cycle")
     finally:
         links.unpersist()
 
@@ -195,6 +233,41 @@ def longest_path_depth(vertices: DataFrame, arcs: DataFrame, max_iter: int = 200
     return depths.select(F.col("id").alias(id_col), F.col("value").cast("int").alias("depth"))
 
 
+def steps_from(vertices: DataFrame, arcs: DataFrame, start: int, id_col: str = "node_id") -> DataFrame:
+    """``(id_col, distance, via)``: arcs on the shortest chain from ``start``, and the smallest neighbour one step nearer to it.
+
+    Arcs count in both directions.  Both are NULL for vertices that no chain reaches, and ``via`` for ``start``.
+    """
+    ids = vertices.select(F.col(id_col).alias("id"))
+    if ids.where(F.col("id") == start).isEmpty():
+        raise ValueError(f"there is no vertex {start}")
+    links = arcs.select("src", "dst").union(arcs.select("dst", "src")).where("src <> dst")
+    found = propagate(ids.withColumn("value", F.when(F.col("id") == start, 0)), links, lambda d: d + 1, "min", max_iter=None)
+    found = found.select(F.col("id").alias(id_col), F.col("value").alias("distance"))
+    near, far = F.col("src_distance"), F.col("dst_distance")
+    via = aggregate_neighbors(found, arcs.select("src", "dst"), F.min, F.when(far == near - 1, F.col("dst")), F.when(near == far - 1, F.col("src")), id_col)
+    return found.join(via, id_col, "left").select(id_col, "distance", F.col("msg").alias("via"))
+
+
+def triangles(edges: DataFrame, vertex: str = "vertex") -> DataFrame:
+    """``(vertex, neighbours, triangles, clustering)`` of every endpoint; direction, repeats and self-loops don't count.
+
+    Each edge points from its end with fewer neighbours to the other.  Then no vertex has more than about the square root of
+    twice the number of edges ahead of it, hubs included, and each triangle is found once, from the end that points to both others.
+    """
+    pairs = stored(edges.where("src <> dst").select(F.least("src", "dst").alias("a"), F.greatest("src", "dst").alias("b")).distinct(), "neighbours")
+    degree = stored(pairs.select(F.explode(F.array("a", "b")).alias("v")).groupBy("v").agg(F.count("*").alias("n")), "degrees")
+    ranked = (pairs.join(degree.select(F.col("v").alias("a"), F.struct("n", "v").alias("x")), "a").join(degree.select(F.col("v").alias("b"), F.struct("n", "v").alias("y")), "b"))
+    ahead = stored(ranked.select(F.least("x", "y").alias("low"), F.greatest("x", "y").alias("high")).select(F.col("low.v").alias("u"), F.col("high.v").alias("v"), F.col("high.n").alias("n")), "ahead")
+    other = ahead.select("u", F.col("v").alias("w"), F.col("n").alias("m"))
+    open_pairs = ahead.join(other, "u").where(F.struct("n", "v") < F.struct("m", "w")).select("u", "v", "w")
+    closed = open_pairs.join(ahead.select(F.col("u").alias("v"), F.col("v").alias("w")), ["v", "w"])
+    counts = closed.select(F.explode(F.array("u", "v", "w")).alias("v")).groupBy("v").agg(F.count("*").alias("triangles"))
+    every = endpoints(edges, out="v").join(degree, "v", "left").join(counts, "v", "left")
+    n, t = F.coalesce("n", F.lit(0)), F.coalesce("triangles", F.lit(0))
+    return every.select(F.col("v").alias(vertex), n.alias("neighbours"), t.alias("triangles"), F.when(n > 1, 2 * t / (n * (n - 1))).alias("clustering"))
+
+
 def pagerank(
     edges: DataFrame,
     tol: float = 0.001,
@@ -202,6 +275,7 @@ def pagerank(
     max_iter: int = 200,
     vertex: str = "vertex",
     checkpoint_every: int = 1,
+    edges_per_part: int = EDGES_PER_PART,
 ) -> DataFrame:
     """``(vertex, rank)``: PageRank iterated until no rank moves more than ``tol``.
 
@@ -212,32 +286,32 @@ def pagerank(
     spark = edges.sparkSession
     checkpoint_dir(spark)
     outdeg = edges.groupBy("src").agg(F.count(F.lit(1)).alias("_out"))
-    # Static per-round input: partitioned by source once, so rounds shuffle only ranks.
+    merged, hubs = split_hubs(edges.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("_n")), edges_per_part)
+    # Static per-round input: partitioned by source and part once, so rounds shuffle only ranks.
     weighted = (
-        edges.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("_n"))
-        .join(outdeg, "src")
-        .select("src", "dst", (F.col("_n") / F.col("_out")).alias("_w"))
-        .repartition("src")
+        merged.join(outdeg, "src")
+        .select("src", "dst", "part", (F.col("_n") / F.col("_out")).alias("_w"))
+        .repartition("src", "part")
         .persist(StorageLevel.MEMORY_AND_DISK)
     )
-    ranks = endpoints(edges, out="id").select("id", F.lit(1.0).alias("rank")).checkpoint()
+    ranks = _with_parts(endpoints(edges, out="id").select("id", F.lit(1.0).alias("rank")), hubs).checkpoint()
     previous = None
     try:
         for round_no in range(1, max_iter + 1):
             contrib = (
-                weighted.join(ranks.select(F.col("id").alias("src"), "rank"), "src")
+                weighted.join(_to_parts(ranks, "rank"), ["src", "part"])
                 .groupBy(F.col("dst").alias("id"))
                 .agg(F.sum(F.col("rank") * F.col("_w")).alias("_in"))
             )
             new_rank = F.lit(reset) + F.lit(1.0 - reset) * F.coalesce(F.col("_in"), F.lit(0.0))
             nxt = ranks.join(contrib, "id", "left").select(
-                "id", new_rank.alias("rank"), F.abs(new_rank - F.col("rank")).alias("_moved")
+                "id", new_rank.alias("rank"), "parts", F.abs(new_rank - F.col("rank")).alias("_moved")
             )
             nxt, stats = _materialize(nxt, round_no, checkpoint_every, moved=F.max("_moved"))
             if previous is not None:
                 previous.unpersist()
             previous = nxt
-            ranks = nxt.select("id", "rank")
+            ranks = nxt.select("id", "rank", "parts")
             if stats["moved"] is None or stats["moved"] <= tol:
                 break
         else:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orchard.operators import graph as g
-from orchard.session import work_dir
+from orchard.session import stored, work_dir
 from orchard.sources.lines import parse_edge_list
 from orchard.sources.tables import read_table
 
@@ -29,7 +29,7 @@ def top_in_degree(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pagerank(spark: SparkSession, data_dir: str, tol: float = 0.001) -> DataFrame:
     """PageRank of the edge list to a tolerance, after reporting the top in-degree vertex."""
-    edges = edge_list_parse(spark, data_dir)
+    edges = stored(edge_list_parse(spark, data_dir), "edges")
     log.info("largest in-degree: %s", g.top_vertex(g.in_degrees(edges), "in_degree").collect())
     ranks = g.pagerank(edges, tol=tol)
     log.info("largest rank: %s", g.top_vertex(ranks, "rank").collect())
@@ -62,7 +62,7 @@ def colleague_flag(relation: F.Column, src_name: F.Column) -> F.Column:
 
 
 def triplets(spark: SparkSession, data_dir: str) -> DataFrame:
-    t = g.triplets(build_graph(spark, data_dir), arcs(spark, data_dir))
+    t = g.triplets(nodes(spark, data_dir), arcs(spark, data_dir))
     return t.select(
         "src", "dst", "relation", "src_name", "src_role", "dst_name", "dst_role",
         colleague_flag(F.col("relation"), F.col("src_name")).alias("flag"),
@@ -80,6 +80,18 @@ def longest_path_depth(spark: SparkSession, data_dir: str, max_iter: int = 200)
     return g.longest_path_depth(build_graph(spark, data_dir), arcs(spark, data_dir), max_iter)
 
 
+def people_distance(spark: SparkSession, data_dir: str, start: int = 1) -> DataFrame:
+    """Degrees of separation: how many arcs every person is away from ``start``, and through whom."""
+    return g.steps_from(build_graph(spark, data_dir), arcs(spark, data_dir), start)
+
+
+def triangle_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How tightly each vertex's neighbours are linked: neighbours, triangles and clustering coefficient."""
+    found = stored(g.triangles(stored(edge_list_parse(spark, data_dir), "edges")), "triangles")
+    log.info("triangles in the graph: %s", (found.agg(F.sum("triangles")).first()[0] or 0) // 3)
+    return found
+
+
 def graph_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the vertex and edge tables, read both back with their schemas, return the edges."""
     vertices = build_graph(spark, data_dir)
