@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterable
+from functools import cache
 
+import ahocorasick
+import numpy as np
+import pandas as pd
+import regex
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -19,13 +23,13 @@ ANY_TAG = "<[^>]+>"
 MARK_CHARS = "[#-]"
 OUTER_CONTROL = "\\A[\\x00-\\x20]+|[\\x00-\\x20]+\\z"
 
-# Word pieces for text without blanks: a single Han character, or a run of
-# other letters and digits.
-HAN_CHAR = "\\p{IsHan}"
-NON_HAN_WORD = "[\\p{L}\\p{N}&&[^\\p{IsHan}]]+"
 LETTER_RUN = "\\p{L}+"
 # White space that may stand between the characters of a term.
+SPACE_CODES = [9, 10, 11, 12, 13, 32, 0xA0, 0x3000]
 BETWEEN = "[\\s\\u00a0\\u3000]*"
+_WITHOUT_SPACE = dict.fromkeys(SPACE_CODES)
+# Words other than terms: a single Han character, or a run of other letters and digits.
+_OTHER_WORD = regex.compile(r"\p{Script=Han}|(?:(?!\p{Script=Han})[\p{L}\p{N}])+")
 
 
 def whitespace_tokens(text: Column) -> Column:
@@ -54,32 +58,50 @@ def letter_tokens(text: Column) -> Column:
     return F.regexp_extract_all(F.lower(text), F.lit(LETTER_RUN), 0)
 
 
-def segmentation_pattern(dictionary: Iterable[str] | None = None) -> str:
-    """Regex that cuts lower-cased text into words, keeping dictionary terms whole.
-
-    At every position the longest term that begins there wins, with or without white space between its
-    characters; elsewhere a Han character is one word and other letters and digits form runs.
-    White space in and around terms and their letter case don't count.
+@cache
+def _automaton(terms: tuple[str, ...]) -> ahocorasick.Automaton | None:
+    found = ahocorasick.Automaton()
+    for term in terms:
+        if compact := term.translate(_WITHOUT_SPACE):
+            found.add_word(compact, len(compact))
+    if not len(found):
+        return None
+    found.make_automaton()
+    return found
+
+
+def cut_words(text: str, terms: tuple[str, ...]) -> list[str]:
+    """The words of a text; ``segment`` says which."""
+    automaton, words, end = _automaton(terms), [], 0
+    if automaton:
+        compact = text.translate(_WITHOUT_SPACE)
+        # Where each character of the text without white space stands in the text.
+        place = np.flatnonzero(~np.isin(np.frombuffer(text.encode("utf-32-le"), np.uint32), SPACE_CODES))
+        # Matches come by their last character, so the longest of those that begin at one place is the last.
+        longest = {last + 1 - length: length for last, length in automaton.iter(compact)}
+        free = 0
+        for start in sorted(longest):
+            if start < free:
+                continue
+            free = start + longest[start]
+            words += _OTHER_WORD.findall(text, end, int(place[start]))
+            words.append(compact[start:free])
+            end = int(place[free - 1]) + 1
+    return words + _OTHER_WORD.findall(text, end)
+
+
+def segment(text: Column, dictionary: Iterable[str] = ()) -> Column:
+    """Cut text without blanks (such as Chinese) into lower-cased words, keeping dictionary terms whole.
+
+    From the start on, wherever a term begins, the longest one that begins there is a word, also inside a run of letters or digits and
+    with or without white space between its characters.  Elsewhere a Han character is one word and other letters and digits form runs.
+    White space in and around terms and their letter case don't count.  One automaton looks for all terms at once, so the time
+    depends on the text and not on the size of the dictionary.
     """
-    tree: dict = {}
-    for term in dictionary or ():
-        node = tree
-        for char in "".join(term.lower().split()):
-            node = node.setdefault(char, {})
-        node[""] = {}
-    tree.pop("", None)
-
-    def branch(node: dict) -> str:
-        longer = "|".join(re.escape(c) + (BETWEEN + rest if (rest := branch(n)) and "" not in n else rest) for c, n in sorted(node.items()) if c)
-        if not longer:
-            return ""
-        return f"(?:{BETWEEN}(?:{longer}))?" if "" in node else f"(?:{longer})"
-
-    pieces = ([branch(tree)] if tree else []) + [HAN_CHAR, NON_HAN_WORD]
-    return "(" + "|".join(pieces) + ")"
-
-
-def segment(text: Column, dictionary: Iterable[str] | None = None) -> Column:
-    """Split text without blanks (such as Chinese) into lower-cased words without white space."""
-    words = F.regexp_extract_all(F.lower(text), F.lit(segmentation_pattern(dictionary)), 1)
-    return F.transform(words, lambda w: F.regexp_replace(w, BETWEEN, ""))
+    terms = tuple(sorted({term.lower() for term in dictionary}))
+
+    @F.pandas_udf("array<string>")
+    def cut(texts: pd.Series) -> pd.Series:
+        return texts.map(lambda t: cut_words(t, terms), na_action="ignore")
+
+    return cut(F.lower(text))

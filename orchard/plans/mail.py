@@ -15,14 +15,14 @@ import logging
 from pyspark.errors import AnalysisException
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression, NaiveBayes
-from pyspark.ml.feature import IDF, HashingTF, SQLTransformer, StopWordsRemover
+from pyspark.ml.feature import IDF, HashingTF, StopWordsRemover
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orchard.functions.text import BETWEEN, segment, segmentation_pattern
+from orchard.functions.text import BETWEEN, segment
 from orchard.operators.ids import hash_split_side, train_test_split
 from orchard.operators.metrics import confusion_metrics
-from orchard.operators.models import positive_score, save_and_load
+from orchard.operators.models import fit_persisted, positive_score, save_and_load
 from orchard.operators.text import remove_words
 from orchard.session import stored, work_dir
 from orchard.sources.lines import parse_label_index
@@ -96,31 +96,27 @@ def mail_token_stage(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def spam_pipeline(dictionary, stop_words, width: int, classifier) -> Pipeline:
-    """Segmentation, stop words, hashed term counts, IDF and a classifier, saved as one model."""
-    pattern = segmentation_pattern(dictionary).replace("\\", "\\\\").replace("'", "\\'")
-    between = BETWEEN.replace("\\", "\\\\")
-    return Pipeline(stages=[
-        SQLTransformer(statement=f"SELECT *, regexp_extract_all(lower(text), '{pattern}', 1) AS pieces FROM __THIS__"),
-        SQLTransformer(statement=f"SELECT *, transform(pieces, w -> regexp_replace(w, '{between}', '')) AS words FROM __THIS__"),
-        StopWordsRemover(inputCol="words", outputCol="kept", stopWords=list(stop_words), caseSensitive=True),
+def fit_spam_filter(train: DataFrame, dictionary: list[str], width: int, classifier) -> PipelineModel:
+    """Learn stop words, term weights and the classifier from mails with ``words`` and a ``label_value``."""
+    return fit_persisted(Pipeline(stages=[
+        StopWordsRemover(inputCol="words", outputCol="kept", stopWords=learned_stop_words(train, dictionary), caseSensitive=True),
         HashingTF(inputCol="kept", outputCol="tf", numFeatures=width),
         IDF(inputCol="tf", outputCol="tfidf"),
         classifier,
-    ])
+    ]), train)
 
 
-def fit_spam_filter(train: DataFrame, dictionary: list[str], width: int, classifier) -> PipelineModel:
-    """Learn stop words, term weights and the classifier from decoded mails with a ``label_value``."""
-    words = stored(train.select(segment(F.col("text"), dictionary).alias("words")), "mail-words")
-    return spam_pipeline(dictionary, learned_stop_words(words, dictionary), width, classifier).fit(train)
+def labelled_words(spark: SparkSession, data_dir: str, terms: list[str]) -> DataFrame:
+    """(folder, file, label, words, label_value) of the labelled mails, cut into words once and stored."""
+    mail = decoded_mail(spark, data_dir).where(F.col("label").isNotNull())
+    words = stored(mail.select("folder", "file", "label", segment(F.col("text"), terms).alias("words")), "mail-words")
+    return words.withColumn("label_value", F.col("label").cast("double"))
 
 
 def _spam_filter(spark: SparkSession, data_dir: str, width: int, classifier, name: str, seed: int) -> DataFrame:
-    mail = decoded_mail(spark, data_dir).where(F.col("label").isNotNull()).checkpoint()
-    mail = mail.withColumn("label_value", F.col("label").cast("double"))
-    train, test = train_test_split(mail, ["folder", "file"], (0.7, 0.3), seed)
-    model = fit_spam_filter(train, dictionary_terms(spark, data_dir), width, classifier)
+    terms = dictionary_terms(spark, data_dir)
+    train, test = train_test_split(labelled_words(spark, data_dir, terms), ["folder", "file"], (0.7, 0.3), seed)
+    model = fit_spam_filter(train, terms, width, classifier)
     loaded = save_and_load(model, work_dir(spark, name), spark.newSession())
     scored = loaded.transform(test).select(
         "folder", "file", "label",
@@ -142,24 +138,31 @@ def spam_filter_lr(spark: SparkSession, data_dir: str, width: int = 5000, seed:
     return _spam_filter(spark, data_dir, width, lr, "spam-filter-lr", seed)
 
 
+def save_spam_filter(spark: SparkSession, model: PipelineModel, terms: list[str], path: str) -> None:
+    """Save all that scoring needs: the fitted pipeline and the dictionary that its words were cut with."""
+    model.write().save(f"{path}/model")
+    spark.createDataFrame([(t,) for t in terms], "term string").write.parquet(f"{path}/terms")
+
+
 def score_mail(spark: SparkSession, filter_path: str, mail: DataFrame) -> DataFrame:
     """``(folder, file, prediction, p_spam)`` of undecoded mails by the spam filter saved at ``filter_path``."""
     try:
-        spark.read.text(f"{filter_path}/metadata")
+        terms = [r["term"] for r in spark.read.parquet(f"{filter_path}/terms").collect()]
     except AnalysisException as error:
         raise ValueError(f"no saved spam filter at {filter_path}") from error
     text = F.coalesce(flatten_lines(decode_text(F.col("content"))), F.lit(""))
-    scored = PipelineModel.read().session(spark).load(filter_path).transform(mail.select("folder", "file", text.alias("text")))
+    words = mail.select("folder", "file", text.alias("text")).select("folder", "file", segment(F.col("text"), terms).alias("words"))
+    scored = PipelineModel.read().session(spark).load(f"{filter_path}/model").transform(words)
     return scored.select("folder", "file", F.col("prediction").cast("int").alias("prediction"), positive_score("probability").alias("p_spam"))
 
 
 def mail_score_saved(spark: SparkSession, data_dir: str, width: int = 500_000, seed: int = SPLIT_SEED) -> DataFrame:
     """Train and save a spam filter, then score every mail in a session that knows only the filter's path."""
-    mail = decoded_mail(spark, data_dir).where(F.col("label").isNotNull()).withColumn("label_value", F.col("label").cast("double"))
-    train, _ = train_test_split(mail.checkpoint(), ["folder", "file"], (0.7, 0.3), seed)
+    terms = dictionary_terms(spark, data_dir)
+    train, _ = train_test_split(labelled_words(spark, data_dir, terms), ["folder", "file"], (0.7, 0.3), seed)
     nb = NaiveBayes(featuresCol="tfidf", labelCol="label_value", smoothing=1.0, modelType="multinomial")
     path, out = work_dir(spark, "spam-filter"), work_dir(spark, "mail-scores")
-    fit_spam_filter(train, dictionary_terms(spark, data_dir), width, nb).write().save(path)
+    save_spam_filter(spark, fit_spam_filter(train, terms, width, nb), terms, path)
     other = spark.newSession()
     score_mail(other, path, read_table(other, data_dir, "mail")).write.parquet(out)
     scores = attach_labels(spark.read.parquet(out), mail_label_index(spark, data_dir))

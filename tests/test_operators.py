@@ -4,13 +4,16 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+import random
+import re
+import time
 
 import numpy as np
 import pytest
 from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
-from orchard.functions.text import segment, strip_html, whitespace_tokens
+from orchard.functions.text import cut_words, segment, strip_html, whitespace_tokens
 from orchard.operators import features as fx
 from orchard.operators.clustering import nearest_centre
 from orchard.operators.graph import build_vertices, degree_table, in_degrees, longest_path_depth, out_degrees, pagerank
@@ -438,6 +441,38 @@ def test_segmentation_keeps_dictionary_terms(spark):
     text = spark.createDataFrame([("GBK码 垃 圾邮件 垃圾桶 甲乙丙",)], "t string")
     got = text.select(segment(F.col("t"), ["gbk 码", "垃圾邮件", "垃圾", " 乙丙 ", "", "乙丙"])).first()[0]
     assert got == ["gbk码", "垃圾邮件", "垃圾", "桶", "甲", "乙丙"]
+    inside = spark.createDataFrame([("xGBK码 12024年",), (None,), ("",)], "t string").select(segment(F.col("t"), ["GBK码", "2024年"])).collect()
+    assert [r[0] for r in inside] == [["x", "gbk码", "1", "2024年"], None, []]
+
+
+def test_segmentation_matches_a_search_at_every_place():
+    rng = random.Random(1)
+    for _ in range(5000):
+        terms = tuple({"".join(rng.choices("ab1甲乙", k=rng.randint(1, 5))) for _ in range(rng.randint(0, 6))})
+        text = "".join(rng.choices("ab1甲乙.", k=rng.randint(0, 25)))
+        want, other, i = [], "", 0
+        while i <= len(text):
+            term = max((t for t in terms if text.startswith(t, i)), key=len, default="")
+            if term or i == len(text):
+                want += re.findall("[甲乙]|[ab1]+", other) + [term] * bool(term)
+                other = ""
+            else:
+                other += text[i]
+            i += len(term) or 1
+        assert cut_words(text, terms) == want
+
+
+def test_segmentation_time_does_not_grow_with_the_dictionary():
+    rng = random.Random(2)
+    text = "".join(chr(0x4E00 + rng.randrange(3000)) for _ in range(50_000))
+    few, many = (tuple("".join(chr(0x4E00 + rng.randrange(3000)) for _ in range(3)) for _ in range(n)) for n in (10, 30_000))
+    times = []
+    for terms in (few, many):
+        cut_words("", terms)
+        start = time.process_time()
+        cut_words(text, terms)
+        times.append(time.process_time() - start)
+    assert times[1] < 5 * times[0] + 0.05
 
 
 def test_record_files_round_trip(spark, tmp_path):
