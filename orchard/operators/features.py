@@ -173,17 +173,15 @@ def one_hot(df: DataFrame, index_col: str, out: str, drop_last: bool = True) ->
 
 def one_of_k_pipeline(categorical: Sequence[str], numeric: Sequence[str], out: str = "features") -> Pipeline:
     """Full-width indicator blocks (values in text order, nothing dropped), then numeric columns."""
-    stages = []
-    blocks = []
-    for c in categorical:
-        stages.append(SQLTransformer(statement=f"SELECT *, CAST({c} AS STRING) AS _{c}_s FROM __THIS__"))
-        stages.append(StringIndexer(inputCol=f"_{c}_s", outputCol=f"_{c}_i", stringOrderType="alphabetAsc"))
-        blocks.append(f"_{c}_v")
-    stages.append(
-        OneHotEncoder(inputCols=[f"_{c}_i" for c in categorical], outputCols=blocks, dropLast=False)
-    )
-    stages.append(VectorAssembler(inputCols=[*blocks, *numeric], outputCol=out))
-    return Pipeline(stages=stages)
+    texts, indexes, blocks = ([f"_{c}_{kind}" for c in categorical] for kind in "siv")
+    as_text = ", ".join(f"CAST({c} AS STRING) AS {t}" for c, t in zip(categorical, texts))
+    return Pipeline(stages=[
+        SQLTransformer(statement=f"SELECT *, {as_text} FROM __THIS__"),
+        # One indexer learns the values of all columns in one pass.
+        StringIndexer(inputCols=texts, outputCols=indexes, stringOrderType="alphabetAsc"),
+        OneHotEncoder(inputCols=indexes, outputCols=blocks, dropLast=False),
+        VectorAssembler(inputCols=[*blocks, *numeric], outputCol=out),
+    ])
 
 
 def chi_square_table(df: DataFrame, vec: str, label: str) -> DataFrame:

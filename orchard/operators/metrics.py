@@ -124,24 +124,19 @@ def average_precision_at_k(
 ) -> DataFrame:
     """Per user of ``truth``: ``(user, ap, hits)`` of the ranked lists in ``recs``.
 
-    ``recs`` holds (user, rank, item) with ranks 1..k; ``truth`` the relevant
-    (user, item) pairs.  ap = sum over hit ranks of (hits so far / rank),
-    divided by min(|truth|, k).  Lists are joined on (user, item), so each
-    user's work is bounded by k rows.
+    ``recs`` holds (user, rank, item) with ranks 1..k and each item once in a list; without a user column, it is one list for all.
+    ``truth`` has the relevant (user, item) pairs.  ap = sum over hit ranks of (hits so far / rank),
+    divided by min(|truth|, k).  One pass over the truth counts each user's pairs and gathers the ranks of at most k hits.
     """
-    relevant = truth.select(user, item).distinct()
-    sizes = relevant.groupBy(user).agg(F.count(F.lit(1)).alias("_size"))
-    hits = recs.where(F.col(rank) <= k).select(user, item, rank).join(relevant, [user, item])
-    w = Window.partitionBy(user).orderBy(rank)
-    hits = hits.withColumn("_so_far", F.row_number().over(w))
-    per_user = hits.groupBy(user).agg(
-        F.sum(F.col("_so_far") / F.col(rank)).alias("_sum"), F.count(F.lit(1)).alias("_hits")
-    )
-    out = sizes.join(per_user, user, "left")
-    return out.select(
+    keys = [user, item] if user in recs.columns else [item]
+    listed = recs.where(F.col(rank) <= k).select(*keys, F.col(rank).alias("_rank"))
+    marked = truth.select(user, item).distinct().join(listed, keys, "left")
+    per_user = marked.groupBy(user).agg(F.count(F.lit(1)).alias("_size"), F.sort_array(F.collect_list("_rank")).alias("_ranks"))
+    precisions = F.transform("_ranks", lambda r, i: (i + 1) / r)
+    return per_user.select(
         user,
-        (F.coalesce(F.col("_sum"), F.lit(0.0)) / F.least(F.col("_size"), F.lit(k))).alias("ap"),
-        F.coalesce(F.col("_hits"), F.lit(0)).cast("int").alias("hits"),
+        (F.aggregate(precisions, F.lit(0.0), lambda a, x: a + x) / F.least(F.col("_size"), F.lit(k))).alias("ap"),
+        F.size("_ranks").alias("hits"),
     )
 
 

@@ -151,10 +151,7 @@ def popularity_list(r: DataFrame, k: int = 10) -> DataFrame:
 def user_average_precision(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """Per user: average precision at k of the shared popularity list against their items."""
     r = ratings(spark, data_dir)
-    truth = rated_items(r)
-    top = F.broadcast(popularity_list(r, k))
-    hits_only = truth.join(top, "item_id").select("user_id", "rank", "item_id")
-    return average_precision_at_k(hits_only, truth, k)
+    return average_precision_at_k(F.broadcast(popularity_list(r, k)), rated_items(r), k)
 
 
 def map_at_10_popularity(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,6 +7,8 @@ rule, never by position.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
@@ -23,8 +25,14 @@ SITE_HEADER_TOKEN = "alchemy_category"
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """One row per line of a text file, folder or glob (``value string``)."""
-    return spark.read.text(path)
+    """One row per line of a text file, folder or glob (``value string``); only line feeds end lines."""
+    return spark.read.text(path, lineSep="\n")
+
+
+def write_lines(lines: DataFrame, path: str, col: str = "value") -> str:
+    """Write one line for each row; a line feed inside a value would end its line."""
+    lines.select(col).write.text(path, lineSep="\n")
+    return path
 
 
 def parse_labeled_text(lines: DataFrame, sep: str = ",", col: str = "value") -> DataFrame:
@@ -209,9 +217,46 @@ def read_records(spark: SparkSession, path: str, schema: str, sep: str = "\t") -
     return spark.read.text(path).select(*[value(at, c.dataType).alias(c.name) for at, c in enumerate(columns)])
 
 
+def quoted_fields(line: Column, sep: str = "\t") -> Column:
+    """The fields of a delimited line, or NULL where the line is malformed.
+
+    A field has no double quote, or stands in them as a whole: then separators inside are text and a doubled quote means one.
+    The quotes around a field aren't part of it.
+    """
+    # Between the quotes of a line, every second piece is inside a quoted field.  Lines have no line feeds, so these can separate fields.
+    pieces = F.transform(F.split(line, '"'), lambda piece, i: F.when(i % 2 == 0, F.replace(piece, F.lit(sep), F.lit("\n"))).otherwise(piece))
+    raw = F.split(F.array_join(pieces, '"'), "\n")
+    inside = lambda f: F.replace(F.substr(f, F.lit(2), F.length(f) - 2), F.lit('""'), F.lit(""))
+    whole = lambda f: ~f.contains('"') | ((F.length(f) > 1) & f.startswith('"') & f.endswith('"') & ~inside(f).contains('"'))
+    value = lambda f: F.when(f.startswith('"'), F.replace(F.substr(f, F.lit(2), F.length(f) - 2), F.lit('""'), F.lit('"'))).otherwise(f)
+    return F.when(F.forall(raw, whole), F.transform(raw, value))
+
+
 def read_delimited(spark: SparkSession, path: str, schema: str, sep: str = ",", header: bool = False) -> DataFrame:
     """Comma-, tab- or pipe-separated records with an explicit schema; quotes are removed.
 
-    Malformed records become NULL fields rather than failing the job.
+    Malformed records become NULL fields rather than failing the job; ``read_checked`` keeps them for repair.
     """
     return spark.read.csv(path, schema=schema, sep=sep, header=header, quote='"', mode="PERMISSIVE")
+
+
+def read_checked(spark: SparkSession, path: str, fields: dict[str, Callable[[Column], Column]], patterns: dict[str, str], sep: str = "\t",
+                 missing: str = "?", header: tuple[str, str] | None = None) -> DataFrame:
+    """Delimited files written by others, with malformed lines kept apart in ``bad_line``.
+
+    ``fields`` names the fields in order and says how the text of each becomes a value; ``patterns`` gives the whole form that some must have, unless
+    they are ``missing``.  A line with another number of fields, broken quotes, or a field of another form or beyond its type's range
+    gives ``bad_line``, the line as it is, and NULL elsewhere.
+    Lines in which the field ``header[0]`` is ``header[1]`` are headers, wherever they stand, and give no row.
+    """
+    names = list(fields)
+    rows = read_lines(spark, path).select("value", quoted_fields(F.col("value"), sep).alias("f"))
+    if header:
+        rows = rows.where(~F.coalesce(F.get("f", names.index(header[0])) == header[1], F.lit(False)))
+    text = {name: F.get("f", i) for i, name in enumerate(names)}
+    good = F.coalesce(F.size("f") == len(names), F.lit(False))
+    for name, pattern in patterns.items():
+        formed = text[name].rlike(f"\\A(?:{pattern})\\z") & (fields[name](text[name]).isNotNull() | (text[name] == missing))
+        good &= F.coalesce(formed, F.lit(False))
+    rows = rows.select("value", good.alias("good"), *[read(text[name]).alias(name) for name, read in fields.items()])
+    return rows.select(*[F.when(F.col("good"), F.col(name)).alias(name) for name in names], F.when(~F.col("good"), F.col("value")).alias("bad_line"))

@@ -141,9 +141,10 @@ def ingest_mail(mail: DataFrame, index: DataFrame, charset: str = "gbk") -> Data
     )
 
 
-def write_labeled_text(df: DataFrame, path: str, by: str = "folder") -> str:
+def write_labeled_text(df: DataFrame, path: str, by: str = "folder", file_bytes: int = 128 << 20) -> str:
     """Write ``LABEL:TEXT`` lines partitioned by ``by``; a NULL label is written empty.
 
+    A folder gets one file for each ``file_bytes`` of text, whatever the number of tasks, and a large one is written by several tasks.
     Partitions are overwritten dynamically, so a rerun after a stop replaces
     each folder's files instead of adding a second copy.
     """
@@ -152,8 +153,11 @@ def write_labeled_text(df: DataFrame, path: str, by: str = "folder") -> str:
         F.concat(F.coalesce(F.col("label").cast("string"), F.lit("")), F.lit(":"), F.col("text"))
         .alias("value"),
     )
+    sizes = lines.groupBy(F.col(by).alias("_of")).agg(F.ceil(F.sum(F.octet_length("value") + 1) / file_bytes).alias("_files"))
+    file = F.pmod(F.xxhash64("value"), F.col("_files"))
+    laid_out = lines.join(sizes, F.col(by).eqNullSafe(F.col("_of"))).repartition(by, file).select(by, "value")
     (
-        lines.write.mode("overwrite")
+        laid_out.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(by)
         .text(path)

@@ -207,6 +207,34 @@ def test_lda_topics_laws(spark, sf001):
         assert len({r["term"] for r in mine}) == 10 and all(r["term"] in text for r in mine)
 
 
+def test_term_counts_keep_every_word(spark):
+    from orchard.operators.clustering import count_vectors, numbered_terms
+
+    docs = spark.createDataFrame([(5, ["b", "a", "b"]), (6, ["c"]), (7, ["a", "é"])], "page_id bigint, tokens array<string>")
+    terms = numbered_terms(docs)
+    number = dict(map(tuple, terms.collect()))
+    assert sorted(number) == ["a", "b", "c", "é"] and sorted(number.values()) == [0, 1, 2, 3]
+    counts = {r["page_id"]: r["counts"] for r in count_vectors(docs, "page_id", "tokens", terms).collect()}
+    assert {i: dict(zip(v.indices.tolist(), v.values.tolist())) for i, v in counts.items()} == {
+        5: {number["a"]: 1, number["b"]: 2}, 6: {number["c"]: 1}, 7: {number["a"]: 1, number["é"]: 1}}
+
+
+def test_corpus_files_follow_folder_sizes(spark, tmp_path):
+    from orchard.sources.mail import write_labeled_text
+
+    rows = spark.range(3000, numPartitions=12).select(F.when(F.col("id") < 2000, "big").otherwise(F.concat(F.lit("f"), F.col("id") % 5)).alias("folder"), F.lit(1).alias("label"),
+                                                      F.concat(F.lit("text number "), "id").alias("text"))
+    # Small shuffles are packed into one task; a large one isn't, and neither is this.
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        path = write_labeled_text(rows, str(tmp_path / "corpus"), file_bytes=10_000)
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    files = {d.name: len(list(d.glob("part-*"))) for d in (tmp_path / "corpus").iterdir() if d.is_dir()}
+    assert 2 <= files.pop("folder=big") <= 4 and set(files.values()) == {1}
+    assert spark.read.text(path).count() == 3000
+
+
 def _list_laws(df, owner, other):
     rows = df.collect()
     lists = {}
