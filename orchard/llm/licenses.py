@@ -72,7 +72,7 @@ def license_notices(docs: DataFrame, similarity: float = 0.8, templates: list[tu
     text = F.col("text")
     units = F.array_distinct(F.concat(F.split(text, "\n"), F.split(text, "\n\\s*\n"), F.array(text)))
     # A word has a letter at least, and repeated pairs count once, so only far longer texts can be skipped by length.
-    likely = F.filter(units, lambda u: F.lower(u).rlike(telling) & (F.length(u) <= 40 * longest))
+    likely = F.filter(units, lambda u: F.lower(u).rlike(telling) & (F.length(F.regexp_replace(u, "[^a-zA-Z0-9]+", " ")) <= 40 * longest))
     found = F.filter(F.transform(likely, best), lambda m: m.isNotNull() & (m["similarity"] >= similarity))
     empty = F.array().cast("array<struct<similarity:double,license:string,text:string>>")
     rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text"))

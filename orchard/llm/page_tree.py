@@ -5,13 +5,17 @@ from __future__ import annotations
 import html
 import math
 import re
+from collections import Counter
 from dataclasses import dataclass, field
 
-_TAG = re.compile(r"""<!--.*?(?:-->|$)|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:"[^"]*"|'[^']*'|[^'">])*)>|<[!?/][^>]*>""", re.S)
+_OPENING = re.compile(r"<!--|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)|<[!?/]")
+_INSIDE_TAG = re.compile(r"""((?:"[^"]*"|'[^']*'|[^'">])*+)>""")
 _ATTRIBUTE = re.compile(r"""(class|id|role|aria-label|data-main|hidden)\s*(?:=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+)))?""", re.I)
 _WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 UNSEEN = set("script style noscript template svg math iframe object head title select textarea button audio video canvas".split())
+#: Of these, browsers show nothing up to the end of the page if the end tag is missing; of the others, what follows.
+RAW = set("script style title textarea iframe".split())
 INLINE = set("""a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark meter output q ruby rt s samp small span
 strike strong sub sup time tt u var wbr input br""".split())
 EMPTY = set("area base br col embed hr img input link meta param source track wbr".split())
@@ -19,6 +23,9 @@ EMPTY = set("area base br col embed hr img input link meta param source track wb
 ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 HOLDS = set("ul ol dl table body article section main div aside nav header footer form td th".split())
 
+#: Open elements that the search for one to end has to look at.
+_STOPS = HOLDS | {"p"}.union(*ENDS.values())
+
 #: Words in tag names, classes, ids and roles around other parts of a page.
 ASIDE = set("""nav navigation menu navbar header masthead footer aside sidebar ad ads advert adverts advertisement sponsor sponsored banner promo
 cookie cookies consent notice alert gdpr comment comments reply replies discussion disqus form newsletter subscribe signup login search
@@ -47,9 +54,13 @@ def parse(page: str) -> tuple[list[Node], list[tuple[int, str]]]:
     """Block elements in page order, the root first, and the blocks of text with the element that each is in.
 
     White space in a block is one blank.  Missing end tags are added as browsers do, and hidden parts are left out.
+    The time is linear in the page's length, however broken its tags are.
     """
     nodes, blocks, stack, run = [Node("html", -1)], [], [0], []
     position, links = 0, 0
+    # How many elements of each tag are open, the place of the nearest stop at or below each open element, and tags without another end.
+    open_tags: Counter[str] = Counter()
+    stops, endless = [0], set()
 
     def flush() -> None:
         if run:
@@ -67,16 +78,36 @@ def parse(page: str) -> tuple[list[Node], list[tuple[int, str]]]:
             node.linked += len(text) * (links > 0)
             node.marks += text.count(".") + text.count(",")
 
-    while match := _TAG.search(page, position):
+    def leave(size: int) -> None:
+        for k in stack[size:]:
+            open_tags[nodes[k].tag] -= 1
+        del stack[size:], stops[size:]
+
+    while match := _OPENING.search(page, position):
         add(page[position : match.start()])
-        position = match.end()
+        if match[0] == "<!--":
+            end = page.find("-->", match.end())
+            position = end + 3 if end >= 0 else len(page)
+            continue
+        # With unbalanced quotes, a tag ends at the next bracket.
+        inside = _INSIDE_TAG.match(page, match.end()) if match[2] else None
+        position = inside.end() if inside else page.find(">", match.end()) + 1
+        if not position:
+            position = len(page)
+            break
         if not match[2]:
             continue
+        attributes = inside[1] if inside else page[match.end() : position - 1]
         tag, closing = match[2].lower(), bool(match[1])
         if tag in UNSEEN and not closing:
-            if not match[3].endswith("/"):
+            if not attributes.endswith("/") and tag not in endless:
                 end = re.compile(f"</{re.escape(tag)}\\s*>" + ("|(?=<body)" if tag == "head" else ""), re.I).search(page, position)
-                position = end.end() if end else len(page)
+                if end:
+                    position = end.end()
+                elif tag in RAW:
+                    position = len(page)
+                else:
+                    endless.add(tag)
             continue
         if tag in INLINE:
             if tag == "a":
@@ -87,32 +118,38 @@ def parse(page: str) -> tuple[list[Node], list[tuple[int, str]]]:
         flush()
         links = 0
         if closing:
-            if any(nodes[k].tag == tag for k in stack[1:]):
-                while nodes[stack.pop()].tag != tag:
-                    pass
+            if open_tags[tag]:
+                size = len(stack) - 1
+                while nodes[stack[size]].tag != tag:
+                    size -= 1
+                leave(size)
             continue
         if tag in ("html", "body") and len(stack) == 1 and tag == "html" or tag in EMPTY:
             continue
         ended = ENDS.get(tag, set())
-        for k in range(len(stack) - 1, 0, -1):
+        k = stops[-1]
+        while k > 0:
             open_tag = nodes[stack[k]].tag
             if open_tag == "p" or open_tag in ended:
-                del stack[k:]
+                leave(k)
                 break
             if open_tag in HOLDS:
                 break
+            k = stops[k - 1]
         node = Node(tag, stack[-1])
         words = [tag]
-        for name, a, b, c in _ATTRIBUTE.findall(match[3]) if match[3] else ():
+        for name, a, b, c in _ATTRIBUTE.findall(attributes):
             if name == "data-main":
                 node.marked = True
             else:
                 words += [w.lower() for w in _WORD.findall(a or b or c)]
         node.aside, node.main = sum(w in ASIDE for w in words), sum(w in MAIN for w in words)
         nodes[stack[-1]].children.append(len(nodes))
+        stops.append(len(stack) if tag in _STOPS else stops[-1])
         stack.append(len(nodes))
+        open_tags[tag] += 1
         nodes.append(node)
-    add(page[position:] if not page[position:].startswith("<") else "")
+    add(page[position:])
     flush()
     return nodes, blocks
 
@@ -134,7 +171,7 @@ def features(nodes: list[Node]) -> list[list[float]]:
             up = node.parent
             depth[k], aside[k], main[k] = depth[up] + 1, aside[up] + nodes[up].aside, main[up] + nodes[up].main
         tags = [nodes[c].tag for c in node.children]
-        alike = {t: tags.count(t) for t in set(tags)}
+        alike = Counter(tags)
         for at, c in enumerate(node.children):
             place[c] = at / len(tags), len(tags), alike[tags[at]]
         size = max(chars[k], 1)

@@ -143,6 +143,11 @@ def test_license_notices(spark):
     assert [r["licenses"] for r in found] == [["MIT"], ["Apache-2.0"], [], [], [], ["ISC"]]
 
 
+def test_license_notice_before_many_marks(spark):
+    found = licenses.license_notices(texts(spark, ["Released under the MIT License." + "-" * n for n in (100, 9000)])).collect()
+    assert [r["licenses"] for r in found] == [["MIT"], ["MIT"]]
+
+
 def test_telling_words_miss_no_similar_text():
     telling = set(licenses.telling_words(licenses.TEMPLATES, 0.8))
     for _, text in licenses.TEMPLATES:
