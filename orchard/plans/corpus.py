@@ -6,7 +6,7 @@ import logging
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import IDF, HashingTF, IndexToString, RegexTokenizer, StringIndexer
+from pyspark.ml.feature import IDF, HashingTF, IndexToString, RegexTokenizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,7 +24,6 @@ WORD = "[\\p{L}\\p{N}]+"
 def language_pipeline(labels: list[str], width: int = 5000) -> Pipeline:
     """Letter/digit tokens, hashed counts, IDF, naive Bayes and the decoded language."""
     return Pipeline(stages=[
-        StringIndexer(inputCol="lang", outputCol="label", stringOrderType="alphabetAsc"),
         RegexTokenizer(inputCol="text", outputCol="tokens", pattern=WORD, gaps=False, toLowercase=True),
         HashingTF(inputCol="tokens", outputCol="tf", numFeatures=width),
         IDF(inputCol="tf", outputCol="tfidf"),
@@ -39,10 +38,11 @@ def language_predictions(spark: SparkSession, data_dir: str, seed: int = 42) ->
     docs = docs.select("doc_id", "lang", "text")
     train, test = train_test_split(docs, ["doc_id"], (0.7, 0.3), seed)
     labels = [r[0] for r in train.select("lang").distinct().orderBy("lang").collect()]
-    model = fit_persisted(language_pipeline(labels), train)
+    # The saved pipeline needs texts alone, so it also scores documents in languages that it hasn't learned.
+    label = (F.array_position(F.array(*map(F.lit, labels)), F.col("lang")) - 1).cast("double")
+    model = fit_persisted(language_pipeline(labels), train.withColumn("label", label))
     loaded = save_and_load(model, work_dir(spark, "language-classifier"), spark.newSession())
-    known = test.where(F.col("lang").isin(labels))
-    return loaded.transform(known).select("doc_id", "lang", "predicted")
+    return loaded.transform(test).select("doc_id", "lang", "predicted")
 
 
 def documents_language_classifier(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -207,6 +207,19 @@ def test_lda_topics_laws(spark, sf001):
         assert len({r["term"] for r in mine}) == 10 and all(r["term"] in text for r in mine)
 
 
+def test_documents_in_unlearned_languages_are_scored_too(spark, tmp_path):
+    from orchard.operators.ids import hash_split_side
+    from orchard.plans.corpus import documents_language_classifier
+
+    rows = spark.range(200).withColumn("held", hash_split_side([F.col("id")], (0.7, 0.3), 42) == "test").select(
+        F.col("id").alias("doc_id"), F.when(F.col("held") & (F.col("id") % 2 == 0), "xx").when(F.col("id") % 3 == 0, "en").otherwise("de").alias("lang"),
+        F.when(F.col("id") % 3 == 0, "the house").otherwise("das haus").alias("text"), "held")
+    rows.write.parquet(str(tmp_path / "documents.parquet"))
+    found = documents_language_classifier(spark, str(tmp_path)).collect()
+    assert sum(r["n"] for r in found) == rows.where("held").count()
+    assert {r["lang"] for r in found} == {"xx", "en", "de"} and {r["predicted"] for r in found} == {"en", "de"}
+
+
 def test_term_counts_keep_every_word(spark):
     from orchard.operators.clustering import count_vectors, numbered_terms
 
