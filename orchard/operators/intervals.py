@@ -1,4 +1,4 @@
-"""Merging back-to-back intervals per key.
+"""Intervals per key: merging back-to-back ones, and who is present hour by hour.
 
 Within a key, intervals are taken in (begin, end) order and an interval joins
 the run of the one before it when it begins exactly where that one ends; gaps,
@@ -15,7 +15,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -86,3 +86,41 @@ def merge_intervals(
         F.max_by("_end", F.struct(F.col(begin), F.col("_end"))).alias(end),
         F.sum("_minutes").alias(minutes),
     ).drop("_run")
+
+
+def _into_hour(time: Column) -> Column:
+    """Microseconds since the full hour."""
+    return (F.minute(time).cast("bigint") * 60_000_000 + F.date_part(F.lit("SECOND"), time) * 1_000_000).cast("bigint")
+
+
+def hourly_presence(df: DataFrame, place: str, person: str, begin: str = "begin_at", minutes: str = "minutes") -> DataFrame:
+    """``(place, hour, n_users, user_minutes, peak)`` for every clock hour in which somebody was at a place.
+
+    A person is present from ``begin`` up to, but not including, the end.  Time that several rows of one person
+    cover counts once.  ``peak`` is the largest number of persons at the same moment.  Rows without a positive duration are dropped.
+
+    Rows are cut at full hours first.  A window then holds the different starts of one person within an hour, or the
+    different moments of one place within an hour, whatever the number of rows.
+    """
+    hour_length = 3_600_000_000
+    stays = df.where(F.col(minutes) > 0).select(
+        F.col(place).alias("place"), F.col(person).alias("person"), F.col(begin).alias("begin"),
+        (F.timestamp_add("MINUTE", F.col(minutes), F.col(begin)) - F.expr("INTERVAL '0.000001' SECOND")).alias("last"))
+    first_hour, last_hour = (F.col(t) - F.make_dt_interval(mins=F.minute(t), secs=F.date_part(F.lit("SECOND"), F.col(t))) for t in ("begin", "last"))
+    stays = stays.withColumns({"first_hour": first_hour, "last_hour": last_hour})
+    cut = stays.withColumn("hour", F.explode(F.sequence("first_hour", "last_hour", F.expr("INTERVAL '1' HOUR")))).select(
+        "place", "person", "hour",
+        F.when(F.col("hour") == F.col("first_hour"), _into_hour(F.col("begin"))).otherwise(F.lit(0)).alias("start"),
+        F.when(F.col("hour") == F.col("last_hour"), _into_hour(F.col("last")) + 1).otherwise(F.lit(hour_length)).alias("end"))
+    spans = cut.groupBy("place", "hour", "person", "start").agg(F.max("end").alias("end"))
+    before = Window.partitionBy("place", "hour", "person").orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
+    # What a span adds to the time that the person's earlier ones cover; touching parts cancel out at their common moment.
+    spans = spans.withColumn("covered", F.max("end").over(before))
+    added = spans.select("place", "hour", F.greatest("start", F.coalesce("covered", F.lit(0))).alias("start"), "end", F.col("covered").isNull().cast("int").alias("new")).where("start < end")
+    steps = added.select("place", "hour", F.explode(F.array(
+        F.struct(F.col("start").alias("moment"), F.lit(1).alias("step"), F.col("new"), (F.col("end") - F.col("start")).alias("time")),
+        F.struct(F.col("end").alias("moment"), F.lit(-1).alias("step"), F.lit(0).alias("new"), F.lit(0).cast("bigint").alias("time")))).alias("s")).select("place", "hour", "s.*")
+    moments = steps.groupBy("place", "hour", "moment").agg(*[F.sum(c).alias(c) for c in ("step", "new", "time")])
+    upto = Window.partitionBy("place", "hour").orderBy("moment").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return moments.withColumn("present", F.sum("step").over(upto)).groupBy(F.col("place").alias(place), "hour").agg(
+        F.sum("new").alias("n_users"), (F.sum("time") / 60_000_000).alias("user_minutes"), F.max("present").alias("peak"))

@@ -26,7 +26,7 @@ from orchard.operators.models import fit_persisted, positive_score, save_and_loa
 from orchard.operators.text import remove_words
 from orchard.session import stored, work_dir
 from orchard.sources.lines import parse_label_index
-from orchard.sources.mail import attach_labels, decode_text, flatten_lines, ingest_mail, read_file_corpus, write_file_corpus, write_labeled_text
+from orchard.sources.mail import address_domain, attach_labels, decode_text, flatten_lines, header_value, ingest_mail, read_file_corpus, write_file_corpus, write_labeled_text
 from orchard.sources.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -175,3 +175,12 @@ def mail_tree_load(spark: SparkSession, data_dir: str) -> DataFrame:
     root = work_dir(spark, "mail-tree")
     log.info("%s mail files written", write_file_corpus(read_table(spark, data_dir, "mail"), root))
     return read_file_corpus(spark, root)
+
+
+def mail_sender_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mails, spam, ham and spam share per sending domain; mails without a usable From header have a NULL domain."""
+    senders = read_table(spark, data_dir, "mail").select("folder", "file", address_domain(header_value(F.col("content"), "From")).alias("domain"))
+    spam, ham = F.count_if(F.col("label") == 1), F.count_if(F.col("label") == 0)
+    return attach_labels(senders, mail_label_index(spark, data_dir)).groupBy("domain").agg(
+        F.count(F.lit(1)).alias("n_mails"), spam.alias("n_spam"), ham.alias("n_ham"), F.count_if(F.col("label").isNull()).alias("n_unlabelled"),
+        F.try_divide(spam, spam + ham).alias("spam_share"))

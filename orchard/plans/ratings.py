@@ -15,6 +15,7 @@ from orchard.operators.recommend import co_rated_neighbours, default_rating, imp
 from orchard.session import work_dir
 from orchard.sources.lines import read_records, write_records
 from orchard.sources.tables import read_table
+from orchard.streaming.latest import keep_latest, read_latest
 
 
 def rated() -> F.Column:
@@ -200,3 +201,28 @@ def load_rating_files(spark: SparkSession, path: str) -> DataFrame:
 def rating_files_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export ratings and catalogue to delimited text files, then load both from the files alone."""
     return load_rating_files(spark, write_rating_files(spark, data_dir, work_dir(spark, "rating-files")))
+
+
+RATING_COLUMNS = "user_id bigint, item_id bigint, rating double, rated_at timestamp_ntz"
+
+
+def update_current_ratings(spark: SparkSession, source: str, store: str) -> None:
+    """Read the rating files that are new at ``source`` as a stream into the table of current ratings at ``store``.
+
+    NULL, NaN and not-rated markers never count, so they don't replace an earlier rating.
+    """
+    stream = spark.readStream.schema(RATING_COLUMNS).parquet(source).where(rated() & ~F.isnan("rating"))
+    keep_latest(stream, f"{store}/batches", f"{store}/progress", ["user_id", "item_id"], "rated_at", "rating").awaitTermination()
+
+
+def current_ratings(spark: SparkSession, store: str) -> DataFrame:
+    """``(user_id, item_id, rating, rated_at)``: every user's current rating of every item, as of the batches stored so far."""
+    return read_latest(spark, f"{store}/batches", RATING_COLUMNS, ["user_id", "item_id"], "rated_at", "rating")
+
+
+def current_ratings_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream all ratings into a new table of current ratings and read it."""
+    store = work_dir(spark, "current-ratings")
+    # As a pattern, since a stream takes a plain path for a folder and the table may be one file.
+    update_current_ratings(spark, f"{data_dir.rstrip('/')}/{{ratings}}.parquet", store)
+    return current_ratings(spark, store)

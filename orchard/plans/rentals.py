@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from orchard.operators import features as fx
 from orchard.operators.ids import hash_split_side, train_test_split as split_by_key
+from orchard.operators.medians import exact_medians
 from orchard.operators.metrics import regression_errors, weighted_f1
 from orchard.operators.models import (
     elastic_net_fits,
@@ -24,7 +25,7 @@ from orchard.operators.models import (
     regression_summary,
     tree_nodes,
 )
-from orchard.session import work_dir
+from orchard.session import stored, work_dir
 from orchard.sources.lines import format_labeled_points, format_libsvm, parse_labeled_points, read_libsvm
 from orchard.sources.tables import read_table
 
@@ -297,3 +298,28 @@ def describe_tree(spark: SparkSession, data_dir: str, seed: int = 7) -> DataFram
     train, _ = split_by_key(r, ["instant"], (0.7, 0.3), seed)
     model = weather_tree_model(train)
     return tree_nodes(model.stages[3], work_dir(spark, "weather-tree"))
+
+
+def unusual_days(rows: DataFrame, limit: float = 3.5) -> DataFrame:
+    """``(dteday, n_records, n_high, n_low, deviation)``: days on which far more or fewer bikes than usual were rented.
+
+    A record is compared with those of its station for the same season, hour and kind of day.  Its ``deviation`` from their median is measured in
+    units of their usual spread (the median distance from the median, scaled to a standard deviation); records without any spread have none.
+    Records with the same ``instant`` count once.
+    """
+    peers = ["station_id", "season", "workingday", "hr"]
+    once = stored(rows.select("instant", "dteday", "cnt", *peers).dropDuplicates(["instant"]), "rental-records")
+    # Counts of bikes have few different values, so these two medians are taken from their frequencies.
+    seen = once.groupBy(*peers, "cnt").agg(F.count(F.lit(1)).alias("n"))
+    expected = seen.groupBy(*peers).agg(F.percentile("cnt", 0.5, F.col("n")).alias("expected"))
+    off = F.abs(F.col("cnt") - F.col("expected"))
+    usual = seen.join(expected, peers).groupBy(*peers, "expected").agg(F.percentile(off, 0.5, F.col("n")).alias("spread"))
+    scored = stored(once.join(usual, peers).select("dteday", F.when(F.col("spread") > 0, 0.6745 * (F.col("cnt") - F.col("expected")) / F.col("spread")).alias("deviation")), "rental-deviations")
+    days = scored.groupBy("dteday").agg(
+        F.count(F.lit(1)).alias("n_records"), F.count_if(F.col("deviation") > limit).alias("n_high"), F.count_if(F.col("deviation") < -limit).alias("n_low"))
+    return days.join(exact_medians(scored, ["dteday"], "deviation", "deviation"), "dteday", "left")
+
+
+def rentals_event_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days on which events made people rent far more or fewer bikes than usual."""
+    return unusual_days(read_table(spark, data_dir, "rentals"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orchard.operators.intervals import merge_intervals
+from orchard.operators.intervals import hourly_presence, merge_intervals
 from orchard.sources.tables import read_table
 
 
@@ -25,3 +25,8 @@ def stays_user_summary(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count_distinct("location").alias("n_locations"),
         F.max("minutes").alias("longest_run"),
     )
+
+
+def location_occupancy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per location and clock hour: different users, minutes they spent there, and the most users present at once."""
+    return hourly_presence(read_table(spark, data_dir, "stays"), "location", "user_code")

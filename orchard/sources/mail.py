@@ -48,6 +48,29 @@ def flatten_lines(text: Column) -> Column:
     return F.regexp_replace(F.regexp_replace(text, FINAL_LINE_END, ""), LINE_END, " ")
 
 
+def header_value(content: Column, name: str, charset: str = "gbk") -> Column:
+    """Value of the first header called ``name``, in any letter case, of an undecoded mail; empty if there is none.
+
+    Headers end at the first empty line, and a line that begins with a blank or tab continues the one before.  No byte of a multi-byte character is a line end,
+    blank or colon, so the header is cut out before it is decoded, and only its value goes to Python.
+    """
+    line_end = f"(?>{LINE_END})"
+    headers = F.split(F.decode(content, "ISO-8859-1"), f"(?:\\A|{line_end}){line_end}", 2)[0]
+    unfolded = F.regexp_replace(headers, f"{line_end}(?=[ \t])", "")
+    value = F.regexp_extract(unfolded, f"(?i)(?:\\A|[\r\n]){re.escape(name)}:([^\r\n]*)", 1)
+    return F.coalesce(decode_text(F.encode(value, "ISO-8859-1"), charset), F.lit(""))
+
+
+def address_domain(value: Column) -> Column:
+    """Domain of the address in a header's value, in lower case; NULL if it has none.
+
+    The address stands between the last ``<`` and the ``>`` after it, or else is the whole value.
+    """
+    address = F.regexp_replace(value, "(?s)\\A.*<([^<>]*)>[^<]*\\z", "$1")
+    domain = F.lower(F.regexp_extract(address, "(?s)@\\s*([^@]*?)\\s*\\z", 1))
+    return F.when(domain != "", domain)
+
+
 def _opened(root: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(re.sub("^file:/+", "/", root.rstrip("/")))
 
