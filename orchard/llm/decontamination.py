@@ -11,6 +11,8 @@ A word added or removed inside an item moves the rest, so matches at neighbourin
 windows over a single changed word count too if the words on both sides of it match.  Items of fewer than two windows'
 words that lose or change a word in the middle have no match on one side, and may stay below the threshold.
 
+Items without any such window, because they are short or almost all numbers and names, are looked for word for word.
+
 A bitmap of fixed size tells which hashes the benchmark has, so only windows that may match leave
 the pass over the texts; the join decides.
 """
@@ -25,12 +27,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orchard.llm.bytetext import LOWERED, SPACE, Block, blocks, hashes, mix, runs
+from orchard.llm.bytetext import LOWERED, SPACE, Block, Words, blocks, hashes, mix, runs
 from orchard.session import stored
 
 WINDOW = 8
 #: Words of a window that may be placeholders; others say too little.
 MOST_SLOTS = 4
+#: Words of the shortest items that are looked for; shorter ones stand in many texts by chance.
+SHORTEST = 4
 #: Words by which parts of one leaked item may be moved against each other.
 MOST_SHIFT = 8
 BITMAP_BITS = 23
@@ -58,15 +62,22 @@ def _hash_words(words: list[str]) -> np.ndarray:
 _UNIT_HASHES = _hash_words(UNITS)
 
 
-def template(block: Block) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Template words, the values they stand for (0 if for themselves), and where each text's begin."""
+def _words(block: Block) -> tuple[Words, np.ndarray, np.ndarray]:
+    """Runs of like characters, a number as one, their hashes in lower case, and the bytes that are points or commas inside numbers."""
     data = block.data
     digit = _DIGIT[data]
     inner = np.zeros(len(data), bool)  # the point or comma in 1,234.5
     inner[1:-1] = ((data[1:-1] == 44) | (data[1:-1] == 46)) & digit[:-2] & digit[2:]
     inner[block.offsets[block.offsets < len(data)]] = False
     found = runs(Block(block.first, np.where(inner, np.uint8(48), data), block.offsets), _KINDS)
-    own = hashes(block, found, LOWERED)
+    return found, hashes(block, found, LOWERED), inner
+
+
+def template(block: Block) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Template words, the values they stand for (0 if for themselves), and where each text's begin."""
+    data = block.data
+    digit = _DIGIT[data]
+    found, own, inner = _words(block)
     starts, ends = found.starts, found.ends
     word = _KINDS[data[starts]] == 1 if len(starts) else np.zeros(0, bool)
 
@@ -114,23 +125,61 @@ def windows(block: Block) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarra
     return text[at], at - bounds[text[at]], mix(key[at]), np.lib.stride_tricks.sliding_window_view(values, WINDOW)[at] if len(at) else np.zeros((0, WINDOW), np.uint64)
 
 
-_WINDOWS = "id long, position long, window long, slots array<long>"
+def exact_windows(block: Block, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Text, position and hash of every run of ``size`` words as they stand, in lower case."""
+    found, own, _ = _words(block)
+    word = _KINDS[block.data[found.starts]] == 1 if len(found.starts) else np.zeros(0, bool)
+    tokens, bounds = own[word], np.concatenate([[0], np.cumsum(word)])[found.bounds]
+    count = max(0, len(tokens) - size + 1)
+    key = np.full(count, size, np.uint64)
+    for k in range(size):
+        key += mix(tokens[k : k + count] + _U(k + 1 << 16))
+    text = np.repeat(np.arange(block.rows), np.diff(bounds))
+    at = np.flatnonzero(text[:count] == text[size - 1 :][:count])
+    return text[at], at - bounds[text[at]], mix(key[at])
+
+
+#: ``size`` is the number of words of a window taken as they stand, and 0 for template words.
+_WINDOWS = "id long, position long, window long, slots array<long>, size int"
 
 
-def _emit(bitmap: np.ndarray | None):
+def _batch(ids: np.ndarray, position: np.ndarray, key: np.ndarray, slots: np.ndarray, size: int) -> pa.RecordBatch:
+    offsets = pa.array(np.arange(len(ids) + 1, dtype=np.int32) * slots.shape[1])
+    return pa.record_batch([pa.array(ids), pa.array(position), pa.array(key.view(np.int64)),
+                            pa.ListArray.from_arrays(offsets, pa.array(np.ascontiguousarray(slots).view(np.int64).ravel())),
+                            pa.array(np.full(len(ids), size, np.int32))], names=["id", "position", "window", "slots", "size"])
+
+
+def _item_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Template windows of every item; of those without any, the whole item or its runs of ``WINDOW`` words as they stand."""
+    for batch in batches:
+        ids = batch.column(0).to_numpy(zero_copy_only=False)
+        for block in blocks(batch.column(1)):
+            text, position, key, slots = windows(block)
+            yield _batch(ids[block.first + text], position, key, slots, 0)
+            left = np.setdiff1d(np.arange(block.rows), text)
+            for size in range(WINDOW, SHORTEST - 1, -1):
+                text, position, key = exact_windows(block, size)
+                mine = np.isin(text, left)
+                yield _batch(ids[block.first + text[mine]], position[mine], key[mine], np.zeros((mine.sum(), 0), np.uint64), size)
+                left = np.setdiff1d(left, text)
+
+
+def _document_windows(bitmap: np.ndarray, sizes: list[int]):
+    """Windows of documents that the benchmark may have too."""
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids = batch.column(0).to_numpy(zero_copy_only=False)
             for block in blocks(batch.column(1)):
-                text, position, key, slots = windows(block)
-                if bitmap is not None:
+                for size in sizes:
+                    if size:
+                        text, position, key = exact_windows(block, size)
+                        slots = np.zeros((len(text), 0), np.uint64)
+                    else:
+                        text, position, key, slots = windows(block)
                     bit = key >> _U(64 - BITMAP_BITS)
                     hit = np.flatnonzero(bitmap[bit >> _U(3)] >> (bit & _U(7)).astype(np.uint8) & 1)
-                    text, position, key, slots = text[hit], position[hit], key[hit], slots[hit]
-                offsets = pa.array(np.arange(len(text) + 1, dtype=np.int32) * WINDOW)
-                yield pa.record_batch([pa.array(ids[block.first + text]), pa.array(position), pa.array(key.view(np.int64)),
-                                       pa.ListArray.from_arrays(offsets, pa.array(np.ascontiguousarray(slots).view(np.int64).ravel()))],
-                                      names=["id", "position", "window", "slots"])
+                    yield _batch(ids[block.first + text[hit]], position[hit], key[hit], slots[hit], size)
 
     return emit
 
@@ -174,14 +223,15 @@ def _coverage(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def leaks(docs: DataFrame, benchmark: DataFrame, coverage: float = 0.5) -> DataFrame:
     """``doc_id, item_id, coverage``: the items of which a document holds at least ``coverage`` of the windows.
 
-    Null and empty texts, and items of fewer than ``WINDOW`` words, match nothing.  Items with equal texts are
+    Null and empty texts, and items of fewer than ``SHORTEST`` words, match nothing.  Items with equal texts are
     all returned.  ``coverage`` is that of the item's best place in the document; see ``covered``.
     """
-    items = stored(_keyed(benchmark, "item_id").mapInArrow(_emit(None), _WINDOWS), "benchmark-windows")
+    items = stored(_keyed(benchmark, "item_id").mapInArrow(_item_windows, _WINDOWS), "benchmark-windows")
     bits = items.select(F.shiftrightunsigned("window", 64 - BITMAP_BITS).alias("bit")).distinct().toPandas()["bit"].to_numpy(np.int64)
     bitmap = np.zeros(1 << BITMAP_BITS - 3, np.uint8)
     np.bitwise_or.at(bitmap, bits >> 3, np.uint8(1) << (bits & 7).astype(np.uint8))
-    found = _keyed(docs, "doc_id").mapInArrow(_emit(bitmap), _WINDOWS)
+    sizes = sorted(r["size"] for r in items.select("size").distinct().collect())
+    found = _keyed(docs, "doc_id").mapInArrow(_document_windows(bitmap, sizes), _WINDOWS).drop("size")
 
     theirs = items.select("window", F.col("id").alias("item_id"), F.col("position").alias("at"), F.col("slots").alias("own"))
     matched = found.join(theirs, "window").select(
