@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from functools import cache
 
 import ahocorasick
@@ -27,6 +27,8 @@ LETTER_RUN = "\\p{L}+"
 # White space that may stand between the characters of a term.
 SPACE_CODES = [9, 10, 11, 12, 13, 32, 0xA0, 0x3000]
 BETWEEN = "[\\s\\u00a0\\u3000]*"
+# Characters of text that are held as lists of words at once; a longer text is held alone.
+CUT_CHARS = 1 << 20
 _WITHOUT_SPACE = dict.fromkeys(SPACE_CODES)
 # Words other than terms: a single Han character, or a run of other letters and digits.
 _OTHER_WORD = regex.compile(r"\p{Script=Han}|(?:(?!\p{Script=Han})[\p{L}\p{N}])+")
@@ -90,6 +92,12 @@ def cut_words(text: str, terms: tuple[str, ...]) -> list[str]:
     return words + _OTHER_WORD.findall(text, end)
 
 
+def _cut_parts(texts: pd.Series) -> Iterator[pd.Series]:
+    """``texts`` in parts of about ``CUT_CHARS`` characters."""
+    part = texts.str.len().fillna(0).cumsum() // CUT_CHARS
+    return (rows for _, rows in texts.groupby(part.to_numpy(), sort=False)) if len(texts) else iter([texts])
+
+
 def segment(text: Column, dictionary: Iterable[str] = ()) -> Column:
     """Cut text without blanks (such as Chinese) into lower-cased words, keeping dictionary terms whole.
 
@@ -101,7 +109,10 @@ def segment(text: Column, dictionary: Iterable[str] = ()) -> Column:
     terms = tuple(sorted({term.lower() for term in dictionary}))
 
     @F.pandas_udf("array<string>")
-    def cut(texts: pd.Series) -> pd.Series:
-        return texts.map(lambda t: cut_words(t, terms), na_action="ignore")
+    def cut(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        # Words take many times the memory of their text, so a batch is handed on in parts.
+        for texts in batches:
+            for part in _cut_parts(texts):
+                yield part.map(lambda t: cut_words(t, terms), na_action="ignore")
 
     return cut(F.lower(text))
