@@ -8,6 +8,8 @@ from functools import cache
 import ahocorasick
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -27,8 +29,8 @@ LETTER_RUN = "\\p{L}+"
 # White space that may stand between the characters of a term.
 SPACE_CODES = [9, 10, 11, 12, 13, 32, 0xA0, 0x3000]
 BETWEEN = "[\\s\\u00a0\\u3000]*"
-# Characters of text that are held as lists of words at once; a longer text is held alone.
-CUT_CHARS = 1 << 20
+# Characters of text that are held as lists of words at once, and bytes that are held as Python objects; a longer text is held alone.
+CUT_CHARS, PART_BYTES = 1 << 17, 1 << 19
 _WITHOUT_SPACE = dict.fromkeys(SPACE_CODES)
 # Words other than terms: a single Han character, or a run of other letters and digits.
 _OTHER_WORD = regex.compile(r"\p{Script=Han}|(?:(?!\p{Script=Han})[\p{L}\p{N}])+")
@@ -98,6 +100,13 @@ def _cut_parts(texts: pd.Series) -> Iterator[pd.Series]:
     return (rows for _, rows in texts.groupby(part.to_numpy(), sort=False)) if len(texts) else iter([texts])
 
 
+def array_parts(values: pa.Array) -> Iterator[pa.Array]:
+    """Slices of strings or bytes, each of about ``PART_BYTES``, which share the memory of ``values``."""
+    part = np.cumsum(pc.fill_null(pc.binary_length(values), 0).to_numpy(zero_copy_only=False), dtype=np.int64) // PART_BYTES
+    borders = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), len(values)]
+    return (values.slice(low, high - low) for low, high in zip(borders, borders[1:]))
+
+
 def segment(text: Column, dictionary: Iterable[str] = ()) -> Column:
     """Cut text without blanks (such as Chinese) into lower-cased words, keeping dictionary terms whole.
 
@@ -108,11 +117,12 @@ def segment(text: Column, dictionary: Iterable[str] = ()) -> Column:
     """
     terms = tuple(sorted({term.lower() for term in dictionary}))
 
-    @F.pandas_udf("array<string>")
-    def cut(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    @F.arrow_udf("array<string>")
+    def cut(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         # Words take many times the memory of their text, so a batch is handed on in parts.
-        for texts in batches:
-            for part in _cut_parts(texts):
-                yield part.map(lambda t: cut_words(t, terms), na_action="ignore")
+        for batch in batches:
+            for texts in array_parts(batch):
+                for part in _cut_parts(texts.to_pandas()):
+                    yield pa.array([None if t is None else cut_words(t, terms) for t in part], pa.list_(pa.string()))
 
     return cut(F.lower(text))

@@ -2,7 +2,7 @@
 
 Mail arrives undecoded (``content binary``), mostly GBK.  Spark's ``decode``
 only accepts GBK when the session enables legacy charsets, a session-wide
-switch, so decoding runs in an Arrow-batched pandas UDF that leaves the
+switch, so decoding runs in an Arrow UDF that leaves the
 session untouched.  Everything else is built-in column work.
 """
 
@@ -11,13 +11,12 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 
-import pandas as pd
 import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
 
+from orchard.functions.text import array_parts
 from orchard.session import stored
 
 # A line ends with CRLF, LF or CR.
@@ -29,11 +28,11 @@ READ_BYTES, TASK_BYTES, TASK_FILES = 1 << 23, 1 << 27, 10_000
 
 
 def _decoder(charset: str):
-    @F.pandas_udf(StringType())
-    def decode(content: pd.Series) -> pd.Series:
-        return content.map(
-            lambda b: None if b is None else bytes(b).decode(charset, errors="replace")
-        )
+    @F.arrow_udf("string")
+    def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in batches:
+            for part in array_parts(batch):
+                yield pa.array([None if b is None else b.decode(charset, errors="replace") for b in part.to_pylist()], pa.string())
 
     return decode
 
