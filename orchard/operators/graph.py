@@ -25,6 +25,8 @@ from orchard.session import checkpoint_dir, stored
 
 #: Outgoing edges of a vertex that stay together in one task.
 EDGES_PER_PART = 500_000
+#: Squared cosine from which two moves of all values count as one direction: what differs is then less than a tenth.
+SAME_DIRECTION = 0.99
 
 
 def split_hubs(edges: DataFrame, edges_per_part: int = EDGES_PER_PART) -> tuple[DataFrame, DataFrame]:
@@ -268,6 +270,18 @@ def triangles(edges: DataFrame, vertex: str = "vertex") -> DataFrame:
     return every.select(F.col("v").alias(vertex), n.alias("neighbours"), t.alias("triangles"), F.when(n > 1, 2 * t / (n * (n - 1))).alias("clustering"))
 
 
+def _moves_ahead(both: float, now: float, before: float, most: float) -> float:
+    """How many times their last move all values still have to go, or 0 if the last two moves differ in direction.
+
+    ``both``, ``now`` and ``before`` are the products of the last two moves with each other and with themselves.
+    Moves shrink to at most the share ``most`` in a round.
+    """
+    if both <= 0 or both * both < SAME_DIRECTION * now * before:
+        return 0.0
+    share = min(both / before, most)
+    return share / (1 - share)
+
+
 def pagerank(
     edges: DataFrame,
     tol: float = 0.001,
@@ -282,6 +296,9 @@ def pagerank(
     r(v) = reset + (1 - reset) * sum over edges u->v of r(u) / outdeg(u),
     starting from 1.0; parallel edges count, dangling vertices pass nothing
     on.  Ranks are finally scaled to sum to the number of vertices.
+
+    After some rounds all ranks mostly move on by the same share of their last move.  Then the next round starts
+    where such moves would end, so it takes far fewer rounds.  The result still is what an ordinary round leaves within ``tol``.
     """
     spark = edges.sparkSession
     checkpoint_dir(spark)
@@ -294,7 +311,8 @@ def pagerank(
         .repartition("src", "part")
         .persist(StorageLevel.MEMORY_AND_DISK)
     )
-    ranks = _with_parts(endpoints(edges, out="id").select("id", F.lit(1.0).alias("rank")), hubs).checkpoint()
+    start = endpoints(edges, out="id").select("id", F.lit(1.0).alias("rank"), F.lit(0.0).alias("last"))
+    ranks = _with_parts(start, hubs).checkpoint()
     previous = None
     try:
         for round_no in range(1, max_iter + 1):
@@ -305,15 +323,19 @@ def pagerank(
             )
             new_rank = F.lit(reset) + F.lit(1.0 - reset) * F.coalesce(F.col("_in"), F.lit(0.0))
             nxt = ranks.join(contrib, "id", "left").select(
-                "id", new_rank.alias("rank"), "parts", F.abs(new_rank - F.col("rank")).alias("_moved")
+                "id", new_rank.alias("rank"), "parts", (new_rank - F.col("rank")).alias("move"), "last"
             )
-            nxt, stats = _materialize(nxt, round_no, checkpoint_every, moved=F.max("_moved"))
+            move, last = F.col("move"), F.col("last")
+            nxt, stats = _materialize(nxt, round_no, checkpoint_every, moved=F.max(F.abs(move)), both=F.sum(move * last),
+                                      now=F.sum(move * move), before=F.sum(last * last))
             if previous is not None:
                 previous.unpersist()
             previous = nxt
-            ranks = nxt.select("id", "rank", "parts")
+            ranks = nxt.select("id", "rank", "parts", move.alias("last"))
             if stats["moved"] is None or stats["moved"] <= tol:
                 break
+            if ahead := _moves_ahead(stats["both"], stats["now"], stats["before"], 1.0 - reset):
+                ranks = nxt.select("id", (F.col("rank") + ahead * move).alias("rank"), "parts", F.lit(0.0).alias("last"))
         else:
             raise RuntimeError(f"PageRank did not reach tolerance {tol} in {max_iter} rounds")
     finally:

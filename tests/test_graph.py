@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 from itertools import combinations
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -86,3 +87,17 @@ def test_triangles_match_all_triples(spark):
         n, t = sum(v in p for p in linked), sum(v in x for x in found)
         assert (got[v]["neighbours"], got[v]["triangles"]) == (n, t)
         assert got[v]["clustering"] == (pytest.approx(2 * t / (n * (n - 1))) if n > 1 else None)
+
+
+def test_pagerank_settles_in_few_rounds(spark):
+    """All rank flows in a closed graph, so moves shrink by only 15 percent a round; ordinary rounds alone take more than 50."""
+    n = 300
+    links = [(0, v) for v in range(1, n)] + [(v, 0) for v in range(1, n)] + [(v, (7 * v) % n) for v in range(1, n)]
+    ranks = dict(g.pagerank(spark.createDataFrame(links + [(n, 0)], "src long, dst long"), max_iter=25).collect())
+    weights = np.zeros((n + 1, n + 1))
+    for src, dst in links + [(n, 0)]:
+        weights[dst, src] += 1
+    weights /= weights.sum(0)
+    exact = np.linalg.solve(np.eye(n + 1) - 0.85 * weights, np.full(n + 1, 0.15))
+    exact *= (n + 1) / exact.sum()
+    assert max(abs(ranks[v] / exact[v] - 1) for v in range(n + 1)) < 0.01
