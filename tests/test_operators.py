@@ -344,6 +344,24 @@ def test_naive_bayes_scores_match_spark_ml(spark):
         assert math.isclose(ours[r["key"]][1], max(r["rawPrediction"]), rel_tol=1e-9)
 
 
+def test_naive_bayes_scores_of_repeated_keys_and_missing_values(spark):
+    rows = [(0, ["a", "b", "a"], "k1"), (0, ["a", "c"], "k1"), (1, ["b", "d", "d"], None), (1, ["d", None], None), (2, None, "k2"), (2, [], "k3"), (2, ["zz"], "k3")]
+    df = spark.createDataFrame(rows, "label int, tokens array<string>, key string")
+    words = spark.createDataFrame([(w,) for w in "abcd"], "token string")
+
+    def scores(train, vocab):
+        found = naive_bayes_scores(train, df, vocab, "label", "tokens", ["key"]).collect()
+        return sorted(((r["key"] or "", r["prediction"], round(r["score"], 6)) for r in found))
+
+    # Rows with the same key, NULL too, are scored by all their words together.
+    pooled = 3 * math.log(4 / 9) + 2 * math.log(2 / 9) + math.log(3 / 10)
+    unseen = round(math.log(4 / 10), 6)
+    nameless = 3 * math.log(4 / 8) + math.log(2 / 8) + math.log(3 / 10)
+    assert scores(df, words) == [("", 1, round(nameless, 6))] * 2 + [("k1", 0, round(pooled, 6))] * 2 + [("k2", 2, unseen)] + [("k3", 2, unseen)] * 2
+    assert {s[1:] for s in scores(df, words.limit(0))} == {(2, unseen)}
+    assert scores(df.limit(0), words) == [] == scores(df.withColumn("label", F.lit(None).cast("int")), words)
+
+
 def test_delimited_and_file_corpus_round_trips(spark, tmp_path):
     from orchard.sources.lines import read_delimited
     from orchard.sources.mail import read_file_corpus

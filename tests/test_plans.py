@@ -42,3 +42,9 @@ def test_filters_reach_the_scan(spark, sf001):
 def test_scans_read_only_needed_columns(spark, sf001):
     plan = plan_text(rentals.binarize_humidity(spark, sf001))
     assert "ReadSchema: struct<instant:bigint,hum:double>" in plan
+
+
+def test_naive_bayes_lines_are_shuffled_once_and_whole(spark, sf001):
+    plan = plan_text(news.news_nb_exact(spark, sf001))
+    assert plan.count("Exchange") == 1 and "Exchange hashpartitioning(label" in plan, plan
+    assert "explode" not in plan and "Join" not in plan, plan
