location_occupancy: shuffle twice instead of four times

Symptom: location_occupancy shuffled more than 20 times the size of its input.
Evidence: 800,000 stays (6 MB) led to 159 MB of shuffle files in four shuffles, because stays were cut into hours first and two sums and two windows each had other keys.
Fix: the time that a person's stays share is taken out day by day before stays are cut into hours, and one window per place and hour takes all steps of a moment together, so neither sum is needed.
Effect: at 1 GB of input CPU 467 -> 285 s, shuffle 1.64 -> 0.51 GB, spill 0.00 -> 0.00 GB, read 0.06 -> 0.06 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 470 -> 302 MB; at 6 GB of input CPU 1595 -> 964 s, shuffle 8.46 -> 2.94 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 32 -> 28 s, peak JVM execution memory of a task 772 -> 549 MB; with hot keys, at 1 GB of input CPU 430 -> 290 s, shuffle 1.63 -> 0.52 GB, spill 0.00 -> 0.00 GB, read 0.06 -> 0.06 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 470 -> 302 MB.

@@ -99,28 +99,31 @@ def hourly_presence(df: DataFrame, place: str, person: str, begin: str = "begin_
     A person is present from ``begin`` up to, but not including, the end.  Time that several rows of one person
     cover counts once.  ``peak`` is the largest number of persons at the same moment.  Rows without a positive duration are dropped.
 
-    Rows are cut at full hours first.  A window then holds the different starts of one person within an hour, or the
-    different moments of one place within an hour, whatever the number of rows.
+    A person's time at a place is made free of overlaps day by day, before it is cut into hours, so the first shuffle
+    moves one row a stay.  The second brings together who was at a place within the same hour.
     """
-    hour_length = 3_600_000_000
+    hour_length, tick = 3_600_000_000, F.expr("INTERVAL '0.000001' SECOND")
     stays = df.where(F.col(minutes) > 0).select(
         F.col(place).alias("place"), F.col(person).alias("person"), F.col(begin).alias("begin"),
-        (F.timestamp_add("MINUTE", F.col(minutes), F.col(begin)) - F.expr("INTERVAL '0.000001' SECOND")).alias("last"))
+        (F.timestamp_add("MINUTE", F.col(minutes), F.col(begin)) - tick).alias("last"))
+    midnight, next_midnight = (d.cast(df.schema[begin].dataType) for d in (F.col("day"), F.date_add("day", 1)))
+    daily = stays.withColumn("day", F.explode(F.sequence(F.to_date("begin"), F.to_date("last")))).select(
+        "place", "person", "day", F.greatest("begin", midnight).alias("begin"), F.least("last", next_midnight - tick).alias("last"))
+    # What a stay adds to the time that the person's earlier ones cover.
+    before = Window.partitionBy("place", "person", "day").orderBy("begin").rowsBetween(Window.unboundedPreceding, -1)
+    added = daily.withColumn("covered", F.max("last").over(before)).withColumn("begin", F.greatest("begin", F.col("covered") + tick)).where("begin <= last")
+
     first_hour, last_hour = (F.col(t) - F.make_dt_interval(mins=F.minute(t), secs=F.date_part(F.lit("SECOND"), F.col(t))) for t in ("begin", "last"))
-    stays = stays.withColumns({"first_hour": first_hour, "last_hour": last_hour})
-    cut = stays.withColumn("hour", F.explode(F.sequence("first_hour", "last_hour", F.expr("INTERVAL '1' HOUR")))).select(
-        "place", "person", "hour",
+    added = added.withColumns({"first_hour": first_hour, "last_hour": last_hour})
+    cut = added.withColumn("hour", F.explode(F.sequence("first_hour", "last_hour", F.expr("INTERVAL '1' HOUR")))).select(
+        "place", "hour", (F.col("covered").isNull() | (F.col("covered") < F.col("hour"))).cast("int").alias("new"),
         F.when(F.col("hour") == F.col("first_hour"), _into_hour(F.col("begin"))).otherwise(F.lit(0)).alias("start"),
         F.when(F.col("hour") == F.col("last_hour"), _into_hour(F.col("last")) + 1).otherwise(F.lit(hour_length)).alias("end"))
-    spans = cut.groupBy("place", "hour", "person", "start").agg(F.max("end").alias("end"))
-    before = Window.partitionBy("place", "hour", "person").orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
-    # What a span adds to the time that the person's earlier ones cover; touching parts cancel out at their common moment.
-    spans = spans.withColumn("covered", F.max("end").over(before))
-    added = spans.select("place", "hour", F.greatest("start", F.coalesce("covered", F.lit(0))).alias("start"), "end", F.col("covered").isNull().cast("int").alias("new")).where("start < end")
-    steps = added.select("place", "hour", F.explode(F.array(
+    steps = cut.select("place", "hour", F.explode(F.array(
         F.struct(F.col("start").alias("moment"), F.lit(1).alias("step"), F.col("new"), (F.col("end") - F.col("start")).alias("time")),
         F.struct(F.col("end").alias("moment"), F.lit(-1).alias("step"), F.lit(0).alias("new"), F.lit(0).cast("bigint").alias("time")))).alias("s")).select("place", "hour", "s.*")
-    moments = steps.groupBy("place", "hour", "moment").agg(*[F.sum(c).alias(c) for c in ("step", "new", "time")])
-    upto = Window.partitionBy("place", "hour").orderBy("moment").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return moments.withColumn("present", F.sum("step").over(upto)).groupBy(F.col("place").alias(place), "hour").agg(
+    # Leaving at the end of the hour changes nothing within it.  The range takes all steps of a moment together.
+    upto = Window.partitionBy("place", "hour").orderBy("moment").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    present = steps.where(F.col("moment") < hour_length).withColumn("present", F.sum("step").over(upto))
+    return present.groupBy(F.col("place").alias(place), "hour").agg(
         F.sum("new").alias("n_users"), (F.sum("time") / 60_000_000).alias("user_minutes"), F.max("present").alias("peak"))

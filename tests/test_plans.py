@@ -48,3 +48,8 @@ def test_naive_bayes_lines_are_shuffled_once_and_whole(spark, sf001):
     plan = plan_text(news.news_nb_exact(spark, sf001))
     assert plan.count("Exchange") == 1 and "Exchange hashpartitioning(label" in plan, plan
     assert "explode" not in plan and "Join" not in plan, plan
+
+
+def test_presence_is_shuffled_once_by_stay_and_once_by_hour(spark, sf001):
+    plan = plan_text(stays.location_occupancy(spark, sf001))
+    assert plan.count("Exchange hashpartitioning") == 2, plan

@@ -7,7 +7,7 @@ import datetime as dt
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
-from orchard.operators.intervals import merge_intervals
+from orchard.operators.intervals import hourly_presence, merge_intervals
 
 START = dt.datetime(2018, 1, 1, 22, 0)
 
@@ -53,6 +53,36 @@ def test_merge_matches_brute_force_and_partitioning(spark, rows):
         assert got == want
 
 
+def presence_by_minute(rows):
+    """``(place, hour): (users, minutes, peak)`` from a set of users for every single minute."""
+    present = {}
+    for user, place, begin, minutes in rows:
+        for k in range(minutes or 0):
+            present.setdefault((place, begin + dt.timedelta(minutes=k)), set()).add(user)
+    hours = {}
+    for (place, minute), users in present.items():
+        hours.setdefault((place, minute.replace(minute=0)), []).append(users)
+    return {k: (len(set.union(*v)), float(sum(map(len, v))), max(map(len, v))) for k, v in hours.items()}
+
+
+visit = st.tuples(
+    st.sampled_from(["001", "002", "003", None]),
+    st.sampled_from(["L1", None]),
+    st.integers(0, 20).map(lambda k: START + dt.timedelta(minutes=15 * k)),
+    st.sampled_from([15, 30, 60, 135, 3000, 0, -15, None]),
+)
+
+
+@settings(max_examples=12, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(visit, min_size=1, max_size=25))
+def test_presence_matches_counting_every_minute(spark, rows):
+    # Visits of one user overlap, touch and repeat, and go on past midnight, some for days.
+    df = spark.createDataFrame(rows, "user string, place string, begin_at timestamp_ntz, minutes int")
+    for visits in (df, df.union(df)):
+        got = {(r["place"], r["hour"]): (r["n_users"], r["user_minutes"], r["peak"]) for r in hourly_presence(visits, "place", "user").collect()}
+        assert got == presence_by_minute(rows)
+
+
 @settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
 @given(st.lists(st.one_of(st.none(), st.integers(-(2**62), 2**62)), min_size=1, max_size=40), st.integers(1, 6))
 def test_dense_ids_bijection_in_value_order(spark, values, buckets):
